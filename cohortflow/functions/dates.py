@@ -117,5 +117,5 @@ def parse_text_date(text) -> Column:
     year_full = (F.when(F.length(yr) == 4, yr)
                  .when(yr.rlike(r"^1[3-9]$"), F.concat(F.lit("20"), yr)))
     iso = F.concat_ws("-", F.lpad(year_full, 4, "0"), F.lpad(month_num, 2, "0"), F.lpad(day, 2, "0"))
-    parsed = F.try_to_date(iso, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(iso, "yyyy-MM-dd")
     return F.when(ok & year_full.isNotNull() & month_num.isNotNull(), parsed)

@@ -70,14 +70,15 @@ def _scheduled_30(inputs: DataFrame, grace: int = 30) -> DataFrame:
                 strict_first_step=False)))
 
 
-_SCHED_COLS = [*KEY, F.col("P").alias("last_pickup"), F.col("NP").alias("next_pickup"),
-               F.col("C").alias("last_consultation"), F.col("NC").alias("next_consultation"),
-               "status", "outcome"]
+def _sched_cols() -> list:
+    return [*KEY, F.col("P").alias("last_pickup"), F.col("NP").alias("next_pickup"),
+            F.col("C").alias("last_consultation"), F.col("NC").alias("next_consultation"),
+            "status", "outcome"]
 
 
 def tx_curr_scheduled_30(tb: Tables, as_of="2019-06-21", grace: int = 30) -> DataFrame:
     """Intermediate definition: scheduled dates with 30 days' grace, both next dates required."""
-    return _scheduled_30(st.status_inputs(tb, as_of), grace).select(*_SCHED_COLS)
+    return _scheduled_30(st.status_inputs(tb, as_of), grace).select(*_sched_cols())
 
 
 # The 21st of each month from June 2018 to June 2019.
@@ -89,7 +90,7 @@ def tx_curr_monthly_series(tb: Tables, dates: Sequence = tuple(SERIES_DATES),
                            grace: int = 30) -> DataFrame:
     """Scheduled-30 status of every record on each date; one scan per event table."""
     df = _scheduled_30(st.status_inputs_at_dates(tb, list(dates)), grace)
-    return df.select(*KEY, "eval_date", *_SCHED_COLS[2:])
+    return df.select(*KEY, "eval_date", *_sched_cols()[2:])
 
 
 def tx_curr_activity_30d(tb: Tables, as_of="2019-12-21", window_days: int = 30) -> DataFrame:

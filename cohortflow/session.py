@@ -25,9 +25,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
+    """Reliable checkpoint into the shared checkpoint folder (survives executor loss).
+
+    Without a configured folder the plan keeps its lineage, which Spark can
+    always recompute; a machine-local folder is never used instead.
+    """
     spark = df.sparkSession
+    if not has_checkpoint_root(spark):
+        return df
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A folder for a job's own output and state, under the shared checkpoint folder.
+
+    When the session names no checkpoint folder, one is set under the session's
+    warehouse directory (its configured table storage) and used from then on.
+    """
+    if not has_checkpoint_root(spark):
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cohortflow_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
+    return f"{checkpoint_root(spark)}/{name}"
