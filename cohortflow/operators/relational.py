@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 def assert_unique(df: DataFrame, key: str, side: str) -> DataFrame:
     """Same rows; the job fails when ``key`` occurs twice (checked inside the plan)."""
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
+    # NULL keys form one partition, so two NULL keys on one side also fail.
     msg = F.concat(F.lit(f"duplicate {key} on the {side} side: "), F.coalesce(F.col(key), F.lit("NULL")))
     return df.withColumn(key, F.when(n > 1, F.raise_error(msg).cast("string")).otherwise(F.col(key)))
 
@@ -23,12 +24,14 @@ def merge_one_to_one(left: DataFrame, right: DataFrame, key: str,
                      labels: tuple[str, str, str] = ("left_only", "right_only", "both"),
                      origin: str = "origin") -> DataFrame:
     """Full merge on a key unique on both sides, marking each row's origin."""
-    lt = assert_unique(left, key, "left").withColumn("_l", F.lit(True))
-    rt = assert_unique(right, key, "right").withColumn("_r", F.lit(True))
-    j = lt.join(rt, key, "full")
+    lt = assert_unique(left, key, "left").withColumn("_l", F.lit(True)).withColumnRenamed(key, "_lk")
+    rt = assert_unique(right, key, "right").withColumn("_r", F.lit(True)).withColumnRenamed(key, "_rk")
+    j = lt.join(rt, F.col("_lk").eqNullSafe(F.col("_rk")), "full")
     mark = (F.when(F.col("_l") & F.col("_r"), labels[2])
             .when(F.col("_l"), labels[0]).otherwise(labels[1]))
-    return j.withColumn(origin, mark).drop("_l", "_r")
+    j = j.withColumn(key, F.coalesce("_lk", "_rk")).withColumn(origin, mark)
+    rest = [c for c in j.columns if c not in (key, origin, "_l", "_r", "_lk", "_rk")]
+    return j.select(key, *rest, origin)
 
 
 def merge_keep_greater(old: DataFrame, new: DataFrame, key: str, value: str) -> DataFrame:

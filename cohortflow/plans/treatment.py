@@ -264,16 +264,17 @@ def month_pair_dropouts(tb: Tables, e1="2019-09-21", e2="2019-12-21") -> DataFra
                              F.col("status") == "Active")).alias("_a1"),
                 F.max(F.when(F.col("eval_date") == F.lit(d2),
                              F.col("status") == "Active")).alias("_a2"),
-                F.min("art_start").alias("_start")))
+                F.min(F.when(F.col("eval_date") == F.lit(d1), F.col("art_start"))).alias("_s1"),
+                F.min(F.when(F.col("eval_date") == F.lit(d2), F.col("art_start"))).alias("_s2")))
     a1 = F.coalesce(F.col("_a1"), F.lit(False))
     a2 = F.coalesce(F.col("_a2"), F.lit(False))
-    start = F.col("_start")
+    s1, s2 = F.col("_s1"), F.col("_s2")
     return per.select(
         "nid", "hdd", _active_label(F.col("_a1")).alias("status_1"),
         _active_label(F.col("_a2")).alias("status_2"),
         F.when(a1 & ~a2, "Dropped Out").when(a2, "Active").otherwise("Not Active").alias("pair_status"),
-        F.when(start < F.lit(d1), months_between_boundaries(start, F.lit(d1))).alias("months_on_art_1"),
-        F.when(start < F.lit(d2), months_between_boundaries(start, F.lit(d2))).alias("months_on_art_2"))
+        F.when(s1 < F.lit(d1), months_between_boundaries(s1, F.lit(d1))).alias("months_on_art_1"),
+        F.when(s2 < F.lit(d2), months_between_boundaries(s2, F.lit(d2))).alias("months_on_art_2"))
 
 
 def activity_matrices(tb: Tables, start="2018-05-21", periods: int = 13) -> DataFrame:
