@@ -49,6 +49,11 @@ def tx_curr_by_province(spark, root):
     return treatment.tx_curr_by_province(_tb(spark, root), "2019-12-21")
 
 
+def tx_curr_by_facility(spark, root):
+    """Patient records per facility code and outcome on 2019-12-21."""
+    return treatment.tx_curr_by_facility(_tb(spark, root), "2019-12-21")
+
+
 def status_tallies(spark, root):
     return treatment.status_tallies(_tb(spark, root), "2019-12-21")
 
@@ -128,6 +133,11 @@ def retention_12m_cohort(spark, root):
     return retention.retention_12m(_tb(spark, root), 12, "2020-02-10")
 
 
+def retention_6m_cohort(spark, root):
+    """Six-month retention with the N-month rules (contact within 90 days of O, pickup due in the last 60)."""
+    return retention.retention_12m(_tb(spark, root), 6, "2020-02-10")
+
+
 def retention_1m_cohort(spark, root):
     return retention.retention_1m(_tb(spark, root), 33, "2020-02-10")
 

@@ -170,6 +170,12 @@ def tx_curr_by_province(tb: Tables, as_of="2019-12-21") -> DataFrame:
             .agg(F.count_distinct(*KEY).alias("patients")))
 
 
+def tx_curr_by_facility(tb: Tables, as_of="2019-12-21") -> DataFrame:
+    """Patient records per (facility code, outcome) at E, for facility-level indicator reports."""
+    return (tx_curr_status(tb, as_of).groupBy("hdd", "outcome")
+            .agg(F.count_distinct(*KEY).alias("patients")))
+
+
 def aging_snapshot(tb: Tables, as_of="2019-12-21", grace: int = 28) -> DataFrame:
     """Quarterly status with a months-based age band, starts since 2012."""
     return _aging(st.status_inputs(tb, as_of), grace).drop("eval_date", "P")
