@@ -120,3 +120,10 @@ def age_group(age: Column) -> Column:
 
 def age_years(birth, as_of) -> Column:
     return years_between_boundaries(birth, as_of)
+
+
+def time_on_art_band(start, as_of) -> Column:
+    """Band on boundary years on ART: '<1', '1-2', '3-4', '>5'; exactly five years falls in no band."""
+    y = years_between_boundaries(start, as_of)
+    return (F.when(y < 1, "<1").when(y.between(1, 2), "1-2").when(y.between(3, 4), "3-4")
+            .when(y > 5, ">5"))

@@ -94,6 +94,10 @@ def activity_matrices(spark, root):
     return treatment.activity_matrices(_tb(spark, root), "2018-05-21", 13)
 
 
+def activity_matrix_combined(spark, root):
+    return treatment.activity_matrix_combined(_tb(spark, root), "2018-05-21", 13)
+
+
 def status_history_upsert(spark, root):
     """History of status runs at 2019-09-21, 2019-12-21 and 2019-12-21 again, merged by key."""
     path = _folder(spark, "status_history", root) + "/history"

@@ -328,3 +328,18 @@ def activity_matrices(tb: Tables, start="2018-05-21", periods: int = 13) -> Data
         F.when(inside(F.col("datasaidatarv")), F.trim("codestado")).alias("exit_code"),
         *[F.coalesce(F.col(k), F.lit(0)).cast("int").alias(k)
           for k in ("pickup", "next_pickup", "consultation")])
+
+
+MATRIX_MEASURES = ["initiated", "exited", "exit_code", "pickup", "next_pickup", "consultation"]
+
+
+def activity_matrix_combined(tb: Tables, start="2018-05-21", periods: int = 13) -> DataFrame:
+    """The six activity matrices side by side: one row per record, one column per measure and period.
+
+    A pivot of the long form with the period values given, so the column set is
+    fixed (6 x periods) and no discovery job runs.
+    """
+    long = activity_matrices(tb, start, periods)
+    aggs = [F.max(F.when(F.col("period") == i, F.col(m))).alias(f"{m}_{i}")
+            for m in MATRIX_MEASURES for i in range(1, periods + 1)]
+    return long.groupBy(*KEY).agg(*aggs)

@@ -74,3 +74,13 @@ def test_folding(spark):
     names = ["Montézia", "MONTEZIA", " montézia ", "Montézia"]
     df = spark.createDataFrame([(n,) for n in names], "p string")
     assert {r["f"] for r in df.select(codes.folded(F.col("p")).alias("f")).collect()} == {"MONTEZIA"}
+
+
+def test_time_on_art_band(spark):
+    e = "2019-12-21"
+    cases = {"2019-01-01": "<1", "2018-12-31": "1-2", "2016-06-01": "3-4", "2014-01-01": None,
+             "2013-12-31": ">5", None: None}
+    df = spark.createDataFrame([(dt.date.fromisoformat(k) if k else None,) for k in cases], "s date")
+    got = {str(r["s"]) if r["s"] else None: r["b"]
+           for r in df.select("s", codes.time_on_art_band(F.col("s"), e).alias("b")).collect()}
+    assert got == cases

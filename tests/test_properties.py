@@ -173,3 +173,13 @@ def test_streams_equal_batch(spark, data_dir):
     assert rows_of(daily) == rows_of(want, daily.columns)
     again = jobs.daily_dispensing_stream(spark, root)
     assert rows_of(again) == rows_of(daily)
+
+
+def test_combined_matrix_matches_long_form(tb):
+    long = treatment.activity_matrices(tb)
+    wide = treatment.activity_matrix_combined(tb)
+    assert len(wide.columns) == 2 + 6 * 13
+    assert wide.count() == long.select("nid", "accessfilepath").distinct().count()
+    s_long = long.agg(F.sum("pickup")).first()[0]
+    s_wide = wide.select(sum(F.col(f"pickup_{i}") for i in range(1, 14)).alias("s")).agg(F.sum("s")).first()[0]
+    assert s_long == s_wide
