@@ -38,7 +38,7 @@ def write_tables(root: Path, rows: dict[str, list[dict]]) -> str:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(f"{v:.10g}")
     if isinstance(v, dt.datetime):
         return v.date()
     return v
