@@ -203,6 +203,27 @@ def vl_coverage_suppression(tb: Tables, as_of="2019-12-21") -> DataFrame:
 PERCENTILES = [1, 5, 10, 25, 50, 75, 90, 95, 99]
 
 
+def running_counts(counts: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """Rank interval [lo, hi] of each distinct value within its group, computed in a distributed way.
+
+    The (group, value) counts are range-partitioned so each task holds a
+    contiguous slice; each slice gets its running count locally, plus an
+    offset equal to the counts of the same group in earlier slices.  The
+    offsets come from a table with one row per (slice, group), so no group is
+    ever ordered in a single task.
+    """
+    sliced = counts.repartitionByRange(group, value).withColumn("_slice", F.spark_partition_id())
+    totals = sliced.groupBy("_slice", group).agg(F.sum(count).alias("_t"))
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0))).drop("_t")
+    local = Window.partitionBy("_slice", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (sliced.withColumn("_run", F.sum(count).over(local))
+            .join(offsets, ["_slice", group])
+            .withColumn("hi", F.col("_run") + F.col("_off"))
+            .withColumn("lo", F.col("hi") - F.col(count) + 1)
+            .drop("_slice", "_run", "_off"))
+
+
 def summarize_detail(values: DataFrame, group: str, value: str) -> DataFrame:
     """Count, mean, SD, variance, skewness, kurtosis, nine percentiles and four extremes per group.
 
@@ -216,11 +237,8 @@ def summarize_detail(values: DataFrame, group: str, value: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"),
         F.var_samp("x").alias("variance"), F.skewness("x").alias("skewness"),
         (F.kurtosis("x") + F.lit(3.0)).alias("kurtosis"))
-    counts = v.groupBy("g", "x").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("g").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    ranged = (counts.withColumn("hi", F.sum("c").over(w))
-              .withColumn("lo", F.col("hi") - F.col("c") + 1)
-              .join(moments.select("g", "n"), "g"))
+    ranged = running_counts(v.groupBy("g", "x").agg(F.count(F.lit(1)).alias("c")), "g", "x", "c") \
+        .join(moments.select("g", "n"), "g")
     n = F.col("n")
     targets = []
     for p in PERCENTILES:
@@ -240,8 +258,12 @@ def summarize_detail(values: DataFrame, group: str, value: str) -> DataFrame:
     names = [f"p{p}{s}" for p in PERCENTILES for s in "ab"] + \
         [f"{e}_{i}" for e in ("smallest", "largest") for i in range(1, 5)]
     wide = hits.groupBy("g").pivot("t", names).agg(F.first("x"))
-    out = moments.join(wide, "g", "left")
-    cols = [F.col("g").alias(group), "n", "mean", "sd", "variance", "skewness", "kurtosis"]
+    top = ranged.groupBy("g").agg(F.max("hi").alias("_top"))
+    out = moments.join(wide, "g", "left").join(top, "g", "left")
+    checked_n = F.when(F.col("_top") != F.col("n"),
+                       F.raise_error(F.lit("rank intervals do not cover the group")).cast("long")
+                       ).otherwise(F.col("n"))
+    cols = [F.col("g").alias(group), checked_n.alias("n"), "mean", "sd", "variance", "skewness", "kurtosis"]
     cols += [((F.col(f"p{p}a") + F.col(f"p{p}b")) / 2.0).alias(f"p{p}") for p in PERCENTILES]
     cols += [F.col(f"smallest_{i}").cast("double").alias(f"smallest_{i}") for i in range(1, 5)]
     cols += [F.col(f"largest_{i}").cast("double").alias(f"largest_{i}") for i in range(1, 5)]
