@@ -166,10 +166,25 @@ def retention_by_facility_year(spark, root):
     return retention.retention_by_facility_year(_tb(spark, root))
 
 
-def write_retention_cohort(spark, root, out, months=12, run_date="2020-02-10"):
-    """Replace the N-month cohort table, keeping month count and run date with it."""
+def write_retention_cohort(spark, root, out, months=12, run_date="2020-02-10", kind="months"):
+    """Replace a retention cohort table, keeping the month count and run date with it.
+
+    ``kind`` is 'months' (N-month rules), 'one_month' (33 days), 'three_month'
+    (120 days) or 'bulletin' (6, 12 and 18 months for the 2017 starts).
+    """
     tb = _tb(spark, root)
-    df = retention.retention_12m(tb, months, run_date)
+    if kind == "months":
+        df = retention.retention_12m(tb, months, run_date)
+    elif kind == "one_month":
+        df, months = retention.retention_1m(tb, 33, run_date), 1
+    elif kind == "three_month":
+        df, months = retention.retention_3m(tb, 120, 61, run_date), 3
+    elif kind == "bulletin":
+        df = retention.retention_bulletin(tb, (6, 12, 18), 2017, "2018-12-31", run_date)
+        sinks.sink_table(sinks.with_run_parameters(df, run_date=str(run_date)), out)
+        return
+    else:
+        raise ValueError(kind)
     sinks.sink_table(sinks.with_run_parameters(df, months=int(months), run_date=str(run_date)), out)
 
 

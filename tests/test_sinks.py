@@ -113,3 +113,13 @@ def test_views_registered_for_sql(spark, data_dir):
         assert spark.sql(f"SELECT count(*) AS c FROM {n}").first()["c"] >= 0
     assert spark.table("patient_summary").select(F.count_distinct("nid", "accessfilepath")).first()[0] == \
         spark.table("patient_summary").count()
+
+
+@pytest.mark.parametrize("kind,months", [("one_month", 1), ("three_month", 3), ("months", 6)])
+def test_retention_variants_keep_parameters(spark, data_dir, scratch, kind, months):
+    out = str(scratch / kind)
+    jobs.write_retention_cohort(spark, str(data_dir / "sf0.001"), out, months, "2020-02-10", kind)
+    r = spark.read.parquet(out).select("months", "run_date").distinct().collect()
+    assert [(x["months"], x["run_date"]) for x in r] == [(months, "2020-02-10")]
+    jobs.write_retention_cohort(spark, str(data_dir / "sf0.001"), out, months, "2020-02-10", kind)
+    assert spark.read.parquet(out).count() == spark.read.parquet(out).distinct().count()
