@@ -1,7 +1,7 @@
 """Relational building blocks: checked merges, reconciliation and stacking.
 
 The merge check is lazy: a duplicated key raises from inside the job through
-``raise_error`` instead of a separate counting job on the driver.
+``raise_error`` instead of a separate counting job on the Spark driver.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Data-quality reports: duplicates, identity conflicts, impossible dates and lost rows.
 
 Each report is a grouped aggregate with a HAVING-style filter, so it scales
-with the tables; nothing is listed on the driver.
+with the tables; nothing is listed on the Spark driver.
 """
 
 from __future__ import annotations
