@@ -7,10 +7,11 @@ All three are built so that a very large entity never has to fit in one task:
 * ``top_k_per_key`` filters on a rank, which Spark turns into a partial
   window-group limit before the shuffle, so at most ``k`` rows per key leave
   each map task.
-* ``latest_at_dates`` answers many evaluation dates with one pass: each
-  (key, date) keeps its latest row, a ``lead`` gives the interval during which
-  that row is the latest, and only the evaluation dates inside that interval
-  are exploded.  Output is keys x dates, never events x dates.
+* ``latest_at_dates`` answers several evaluation dates with one scan: for a
+  few dates each event is paired with the dates on or after it and reduced by
+  a partial ``max``; for many dates each (key, day) gets the interval during
+  which it is the latest and only the dates inside it are exploded.  The
+  shuffled output is keys x dates, never events x dates.
 """
 
 from __future__ import annotations
@@ -65,18 +66,30 @@ def dates_array(dates: Sequence) -> Column:
 
 
 def latest_at_dates(events: DataFrame, keys: Sequence[str], date_col: str,
-                    payload: Sequence[str], dates: Sequence, eval_col: str = "eval_date"
-                    ) -> DataFrame:
+                    payload: Sequence[str], dates: Sequence, eval_col: str = "eval_date",
+                    explode_up_to: int = 16) -> DataFrame:
     """For every evaluation date E, each key's latest row dated on or before E.
 
     Same-day rows are settled by the greatest payload tuple (so list the next
     date first).  Returns keys, ``eval_col``, ``date_col`` and the payload; a
     key without any row by E has no output row for E.
+
+    Up to ``explode_up_to`` dates, each event is paired with the dates on or
+    after it and a partial ``max`` per (key, E) keeps one row: one shuffle of
+    at most keys x dates rows per map task and no per-key window.  For longer
+    date lists each (key, day) keeps its latest row, a ``lead`` gives the
+    interval during which it stays the latest, and only the dates inside that
+    interval are exploded.
     """
+    arr = dates_array(dates)
+    fields = [date_col, *payload]
+    if len(dates) <= explode_up_to:
+        paired = events.withColumn(eval_col, F.explode(F.filter(arr, lambda e: e >= F.col(date_col))))
+        return latest_per_key(paired, [*keys, eval_col], fields)
     per_day = latest_per_key(events, [*keys, date_col], list(payload))
     w = Window.partitionBy(*keys).orderBy(F.col(date_col))
     valid = per_day.withColumn("_until", F.lead(date_col).over(w))
-    inside = F.filter(dates_array(dates), lambda e: (e >= F.col(date_col))
+    inside = F.filter(arr, lambda e: (e >= F.col(date_col))
                       & (F.col("_until").isNull() | (e < F.col("_until"))))
     return (valid.withColumn(eval_col, F.explode(inside))
             .drop("_until"))
