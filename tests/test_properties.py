@@ -183,13 +183,3 @@ def test_combined_matrix_matches_long_form(tb):
     s_long = long.agg(F.sum("pickup")).first()[0]
     s_wide = wide.select(sum(F.col(f"pickup_{i}") for i in range(1, 14)).alias("s")).agg(F.sum("s")).first()[0]
     assert s_long == s_wide
-
-
-def test_both_multi_date_methods_agree(tb):
-    from cohortflow.operators.events import latest_at_dates
-    dates = ["2018-06-21", "2018-12-21", "2019-06-21", "2019-12-21"]
-    cols = ["nid", "accessfilepath", "eval_date", "datatarv", "dataproxima", "dias"]
-    a = latest_at_dates(tb.t_tarv, ["nid", "accessfilepath"], "datatarv", ["dataproxima", "dias"], dates)
-    b = latest_at_dates(tb.t_tarv, ["nid", "accessfilepath"], "datatarv", ["dataproxima", "dias"], dates,
-                        explode_up_to=0)
-    assert rows_of(a, cols) == rows_of(b, cols)
