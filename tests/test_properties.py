@@ -183,3 +183,58 @@ def test_combined_matrix_matches_long_form(tb):
     s_long = long.agg(F.sum("pickup")).first()[0]
     s_wide = wide.select(sum(F.col(f"pickup_{i}") for i in range(1, 14)).alias("s")).agg(F.sum("s")).first()[0]
     assert s_long == s_wide
+
+
+KEYED = {
+    "tx_curr_status": ["nid", "accessfilepath"], "patient_timeline": ["nid", "accessfilepath"],
+    "tx_curr_by_province": ["province", "outcome"], "status_tallies": ["outcome", "sex", "age_band"],
+    "revised_art_start": ["nid", "accessfilepath"], "tx_curr_scheduled_30": ["nid", "accessfilepath"],
+    "tx_curr_activity_30d": ["nid", "accessfilepath"], "visit_day_offsets": ["nid", "accessfilepath"],
+    "aging_snapshot": ["nid", "accessfilepath"], "aging_flows": ["sex", "age_band", "flow"],
+    "month_pair_dropouts": ["nid", "hdd"], "tx_curr_monthly_series": ["nid", "accessfilepath", "eval_date"],
+    "activity_matrices": ["nid", "accessfilepath", "period"],
+    "retention_12m_cohort": ["nid", "accessfilepath"], "retention_bulletin": ["nid", "accessfilepath", "months"],
+    "retention_with_labs": ["nid", "accessfilepath"], "retention_base_extract": ["nid", "accessfilepath"],
+    "retention_by_facility_year": ["hdd", "fiscal_year"], "cd4_first_last": ["nid"], "cd4_first_next": ["nid"],
+    "cd4_matrix": ["nid", "visit_rank"], "tx_pvls": ["nid"], "tx_pvls_any_result": ["nid", "vl_status"],
+    "vl_matrix": ["nid", "rank"], "vl_confirmed_failure": ["nid"], "vl_coverage_suppression": ["hdd"],
+    "summarize_vl_by_year": ["year"], "patient_summary": ["nid", "accessfilepath"],
+    "view_visit": ["nid", "accessfilepath", "visit_date"], "last_regimen_by_year": ["year", "regimen"],
+    "regimen_counts": ["province", "district", "age_band", "age_group", "regimen", "vl_class"],
+    "regimen_switch": ["nid", "accessfilepath"], "eligible_3mdd": ["nid", "accessfilepath"],
+    "eligible_3mdd_active_counts": ["district"], "pickup_adherence": ["nid", "accessfilepath"],
+    "clinical_flags_6mdd": ["nid", "accessfilepath"], "eligible_6mdd": ["nid", "accessfilepath"],
+    "eligible_6mdd_facility_counts": ["facility", "status"], "mdd_uptake_by_facility": ["hdd"],
+    "facility_counts_reconcile": ["facility"], "enrolled_by_facility": ["facility"],
+    "eligible_vs_enrolled": ["facility"], "dispensing_counts": ["district", "year", "month", "class"],
+    "silent_transfers": ["nid", "birth_date", "sex"], "identity_conflicts": ["nid", "attribute"],
+    "probable_duplicates": ["hdd", "art_start", "birth_date", "sex", "max_pickup"],
+    "reconcile_counts": ["accessfilepath"], "nullify_stale_exit": ["nid", "accessfilepath"],
+    "pregnancy_proxy": ["nid", "accessfilepath"], "patient_identity_linkage": ["nid", "accessfilepath"],
+    "approx_distinct_patients_by_province": ["province"], "approx_pickup_delay_quantiles": ["hdd"],
+    "load_snapshot": ["table_name"], "overdue_pickup_stream": ["nid", "accessfilepath"],
+    "daily_dispensing_stream": ["accessfilepath", "day", "class"],
+}
+
+
+@pytest.mark.parametrize("name", sorted(KEYED))
+def test_one_row_per_key(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, str(data_dir / "odd"))
+    keys = KEYED[name]
+    dup = df.groupBy(*keys).count().filter(F.col("count") > 1)
+    assert dup.count() == 0, (name, dup.limit(3).collect())
+
+
+@pytest.mark.parametrize("name", ["tx_curr_status", "patient_timeline", "tx_curr_monthly_series",
+                                  "summarize_vl_by_year", "aging_flows", "pickup_adherence"])
+def test_independent_of_partition_count(spark, data_dir, name):
+    root = str(data_dir / "sf0.01")
+    base = rows_of(getattr(jobs, name)(spark, root))
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        assert rows_of(getattr(jobs, name)(spark, root)) == base
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
