@@ -1,9 +1,11 @@
 """Per-entity event selection: latest row as of a date, top-k rows, validity intervals.
 
-All three are built so that a very large entity never has to fit in one task:
+All are built so that a very large entity never has to fit in one task:
 
 * ``latest_per_key`` is a ``max`` over a struct, which Spark aggregates
   partially on the map side before the shuffle.
+* ``latest_dated`` does the same for date-ordered rows with fixed-width
+  columns, packing the order into one long so the aggregate is hash-based.
 * ``top_k_per_key`` filters on a rank, which Spark turns into a partial
   window-group limit before the shuffle, so at most ``k`` rows per key leave
   each map task.
@@ -48,6 +50,50 @@ def earliest_per_key(events: DataFrame, keys: Sequence[str], order: Sequence[str
     return out.select(*keys, *[F.col(f"_m.{c}").alias(prefix + c) for c in fields])
 
 
+_EPOCH = _dt.date(1970, 1, 1)
+_NEXT_BITS = 25
+_TIE_BITS = 11
+
+
+def _days(c: Column) -> Column:
+    return F.datediff(c, F.lit(_EPOCH)).cast("long")
+
+
+def date_order_key(date_col: str, next_col: str | None = None, tie_col: str | None = None) -> Column:
+    """One long ordered like (date, next date NULL lowest, small int NULL lowest).
+
+    Every Spark date is within 2^22 days of 1970, so the fields pack without
+    overlap.  Integer tie-breakers are exact in 0..2045; values outside that
+    range share one code at either end.
+    """
+    key = _days(F.col(date_col))
+    if next_col is not None:
+        nxt = F.when(F.col(next_col).isNull(), F.lit(0).cast("long")) \
+            .otherwise(_days(F.col(next_col)) + (1 << (_NEXT_BITS - 2)) + 1)
+        key = key * (1 << _NEXT_BITS) + nxt
+    if tie_col is not None:
+        t = F.col(tie_col)
+        code_ = (F.when(t.isNull(), 0).when(t < 0, 1).when(t <= 2045, t + 2).otherwise(2047)).cast("long")
+        key = key * (1 << _TIE_BITS) + code_
+    return key
+
+
+def latest_dated(events: DataFrame, keys: Sequence[str], date_col: str, next_col: str | None = None,
+                 tie_col: str | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """Per key, the row with the latest date, then latest next date (NULL lowest), then ``tie_col``.
+
+    The ordering is packed into one long so the aggregate is a hash aggregate
+    with map-side combining; each returned column is ``max_by`` that long, so
+    all values come from the chosen row.  ``extra`` columns must be fixed-width
+    (dates, numbers) to keep the hash path.
+    """
+    order = date_order_key(date_col, next_col, tie_col)
+    cols = [c for c in dict.fromkeys([date_col, next_col, tie_col, *extra])
+            if c is not None and c not in keys]
+    return (events.withColumn("_ord", order).groupBy(*keys)
+            .agg(*[F.max_by(c, "_ord").alias(c) for c in cols]))
+
+
 def top_k_per_key(events: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int,
                   rank_col: str = "rank", distinct_ties: bool = False) -> DataFrame:
     """Rows ranked 1..k per key by ``order``.
@@ -64,16 +110,15 @@ def dates_array(dates: Sequence) -> Column:
     return F.array(*[F.lit(_dt.date.fromisoformat(d) if isinstance(d, str) else d) for d in dates])
 
 
-def latest_at_dates(events: DataFrame, keys: Sequence[str], date_col: str,
-                    payload: Sequence[str], dates: Sequence, eval_col: str = "eval_date"
-                    ) -> DataFrame:
+def latest_at_dates(events: DataFrame, keys: Sequence[str], date_col: str, next_col: str | None,
+                    dates: Sequence, tie_col: str | None = None, eval_col: str = "eval_date") -> DataFrame:
     """For every evaluation date E, each key's latest row dated on or before E.
 
-    Same-day rows are settled by the greatest payload tuple (so list the next
-    date first).  Returns keys, ``eval_col``, ``date_col`` and the payload; a
-    key without any row by E has no output row for E.
+    Same-day rows are settled by the latest next date (NULL lowest), then by
+    ``tie_col``.  Returns keys, ``eval_col`` and the date, next-date and tie
+    columns; a key without any row by E has no output row for E.
     """
-    per_day = latest_per_key(events, [*keys, date_col], list(payload))
+    per_day = latest_dated(events, [*keys, date_col], date_col, next_col, tie_col)
     w = Window.partitionBy(*keys).orderBy(F.col(date_col))
     valid = per_day.withColumn("_until", F.lead(date_col).over(w))
     inside = F.filter(dates_array(dates), lambda e: (e >= F.col(date_col))
@@ -88,16 +133,16 @@ def first_date_per_key(events: DataFrame, keys: Sequence[str], date_col: str,
 
 
 def latest_on_or_before(events: DataFrame, entities: DataFrame, keys: Sequence[str],
-                        date_col: str, cutoff_col: str, order: Sequence[str],
-                        payload: Sequence[str] = (), entity_keys: Sequence[str] = (),
-                        prefix: str = "") -> DataFrame:
+                        date_col: str, cutoff_col: str, next_col: str | None = None,
+                        entity_keys: Sequence[str] = ()) -> DataFrame:
     """Per entity, the latest event dated on or before the entity's own cutoff date.
 
-    An equi-join on ``keys`` with a range residual, then a partial-aggregated
-    ``max`` per entity.  ``entity_keys`` are extra entity columns (for example a
-    months parameter) that make several cutoffs per key.  Entities without a
-    qualifying event get no row; join the result back with a left join.
+    An equi-join on ``keys`` with a range residual, then a hash aggregate on
+    the packed (date, next date) order per entity.  ``entity_keys`` are extra
+    entity columns (for example a months parameter) that make several cutoffs
+    per key.  Entities without a qualifying event get no row; join the result
+    back with a left join.
     """
     ent = entities.select(*keys, *entity_keys, cutoff_col)
     j = events.join(ent, list(keys), "inner").filter(F.col(date_col) <= F.col(cutoff_col))
-    return latest_per_key(j, [*keys, *entity_keys], order, payload, prefix)
+    return latest_dated(j, [*keys, *entity_keys], date_col, next_col)

@@ -74,12 +74,12 @@ def retention_cohort(tb: Tables, outcome_date: Callable[[Column], Column],
             .select(*KEY, "hdd", "sexo", F.col("datainiciotarv").alias("S"),
                     F.col("datasaidatarv").alias("X"), F.col("codestado").alias("code"))
             .withColumn("O", outcome_date(F.col("S"))))
-    picks = latest_on_or_before(tb.t_tarv.withColumnRenamed("datatarv", "P")
-                                .withColumnRenamed("dataproxima", "NP"),
-                                pats, KEY, "P", "O", ["P", "NP"])
-    cons = latest_on_or_before(tb.t_seguimento.withColumnRenamed("dataseguimento", "C")
-                               .withColumnRenamed("dataproximaconsulta", "NC"),
-                               pats, KEY, "C", "O", ["C", "NC"])
+    picks = latest_on_or_before(tb.t_tarv.select(*KEY, F.col("datatarv").alias("P"),
+                                                 F.col("dataproxima").alias("NP")),
+                                pats, KEY, "P", "O", "NP")
+    cons = latest_on_or_before(tb.t_seguimento.select(*KEY, F.col("dataseguimento").alias("C"),
+                                                      F.col("dataproximaconsulta").alias("NC")),
+                               pats, KEY, "C", "O", "NC")
     df = (pats.join(picks, KEY, "inner").join(cons, KEY, "left")
           .filter(F.col("P") >= F.col("S")))
     df = df.withColumn("retained_status", retained_status(contact, run_date))
@@ -138,7 +138,7 @@ def retention_bulletin(tb: Tables, months=(6, 12, 18), cohort_year: int = 2017,
     cons = latest_on_or_before(
         tb.t_seguimento.select(*KEY, F.col("dataseguimento").alias("C"),
                                F.col("dataproximaconsulta").alias("NC")),
-        ent, KEY, "C", "O", ["C", "NC"], entity_keys=["months"])
+        ent, KEY, "C", "O", "NC", entity_keys=["months"])
     df = (ent.join(picks, [*KEY, "months"], "left").join(cons, [*KEY, "months"], "left"))
     O = F.col("O")
     lo3, lo2 = F.add_months(O, -3), F.add_months(O, -2)

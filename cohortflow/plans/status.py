@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.codes import DEATH_CODES, TRANSFER_CODE, code, exit_label
 from cohortflow.functions.dates import as_date, to_date_value
-from cohortflow.operators.events import dates_array, latest_at_dates, latest_per_key
+from cohortflow.operators.events import (dates_array, date_order_key, latest_at_dates, latest_dated,
+                                        latest_per_key)
 from cohortflow.sources.tables import KEY, Tables
 
 PATIENT_COLS = ["hdd", "sexo", "datanasc", "idade", "meses", "current_age", "codproveniencia",
@@ -35,19 +36,17 @@ def patient_records(tb: Tables) -> DataFrame:
 
 def _pickups_as_of(tb: Tables, as_of) -> DataFrame:
     t = tb.t_tarv.filter(F.col("datatarv") <= as_of_lit(as_of))
-    return (t.groupBy(*KEY)
-            .agg(F.max(F.struct("datatarv", "dataproxima", "dias")).alias("_p"),
-                 F.min("datatarv").alias("first_pickup"))
-            .select(*KEY, "first_pickup", F.col("_p.datatarv").alias("P"),
-                    F.col("_p.dataproxima").alias("NP"), F.col("_p.dias").alias("dias")))
+    order = date_order_key("datatarv", "dataproxima", "dias")
+    return (t.withColumn("_ord", order).groupBy(*KEY)
+            .agg(F.min("datatarv").alias("first_pickup"),
+                 F.max_by("datatarv", "_ord").alias("P"), F.max_by("dataproxima", "_ord").alias("NP"),
+                 F.max_by("dias", "_ord").alias("dias")))
 
 
 def _consults_as_of(tb: Tables, as_of) -> DataFrame:
     s = tb.t_seguimento.filter(F.col("dataseguimento") <= as_of_lit(as_of))
-    return (s.groupBy(*KEY)
-            .agg(F.max(F.struct("dataseguimento", "dataproximaconsulta")).alias("_c"))
-            .select(*KEY, F.col("_c.dataseguimento").alias("C"),
-                    F.col("_c.dataproximaconsulta").alias("NC")))
+    return (latest_dated(s, KEY, "dataseguimento", "dataproximaconsulta")
+            .select(*KEY, F.col("dataseguimento").alias("C"), F.col("dataproximaconsulta").alias("NC")))
 
 
 def as_of_lit(as_of) -> Column:
@@ -77,11 +76,11 @@ def status_inputs_at_dates(tb: Tables, dates: Sequence) -> DataFrame:
         return status_inputs(tb, dates[0])
     base = _shape(patient_records(tb)).withColumn("eval_date", F.explode(dates_array(dates)))
     t = tb.t_tarv
-    picks = (latest_at_dates(t, KEY, "datatarv", ["dataproxima", "dias"], dates)
+    picks = (latest_at_dates(t, KEY, "datatarv", "dataproxima", dates, tie_col="dias")
              .select(*KEY, "eval_date", F.col("datatarv").alias("P"),
                      F.col("dataproxima").alias("NP"), "dias"))
     first = t.groupBy(*KEY).agg(F.min("datatarv").alias("_first"))
-    cons = (latest_at_dates(tb.t_seguimento, KEY, "dataseguimento", ["dataproximaconsulta"], dates)
+    cons = (latest_at_dates(tb.t_seguimento, KEY, "dataseguimento", "dataproximaconsulta", dates)
             .select(*KEY, "eval_date", F.col("dataseguimento").alias("C"),
                     F.col("dataproximaconsulta").alias("NC")))
     out = (base.join(picks, [*KEY, "eval_date"], "left")
