@@ -24,10 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cols(xs) -> list[Column]:
-    return [x if isinstance(x, Column) else F.col(x) for x in xs]
-
-
 def latest_per_key(events: DataFrame, keys: Sequence[str], order: Sequence[str],
                    payload: Sequence[str] = (), prefix: str = "") -> DataFrame:
     """One row per key holding the greatest ``order`` tuple and the payload of that same row.
