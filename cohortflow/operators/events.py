@@ -114,7 +114,8 @@ def latest_at_dates(events: DataFrame, keys: Sequence[str], date_col: str, next_
     ``tie_col``.  Returns keys, ``eval_col`` and the date, next-date and tie
     columns; a key without any row by E has no output row for E.
     """
-    per_day = latest_dated(events, [*keys, date_col], date_col, next_col, tie_col)
+    # One shuffle by key serves both the per-day collapse and the window.
+    per_day = latest_dated(events.repartition(*keys), [*keys, date_col], date_col, next_col, tie_col)
     w = Window.partitionBy(*keys).orderBy(F.col(date_col))
     valid = per_day.withColumn("_until", F.lead(date_col).over(w))
     inside = F.filter(dates_array(dates), lambda e: (e >= F.col(date_col))

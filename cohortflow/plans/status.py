@@ -69,11 +69,23 @@ def status_inputs(tb: Tables, as_of) -> DataFrame:
     return out.withColumn("S2", F.least("S", "first_pickup"))
 
 
+# Up to this many dates, each date's inputs come from the single-date plan (one
+# hash aggregate per event table and date); beyond it, one interval pass is cheaper.
+STACK_UP_TO = 3
+
+
 def status_inputs_at_dates(tb: Tables, dates: Sequence) -> DataFrame:
-    """Status inputs of every patient record on each date, scanning each event table once."""
+    """Status inputs of every patient record on each date.
+
+    A few dates reuse the single-date plan per date; many dates scan each event
+    table once and explode validity intervals.
+    """
     dates = [to_date_value(d) for d in dates]
-    if len(dates) == 1:
-        return status_inputs(tb, dates[0])
+    if len(dates) <= STACK_UP_TO:
+        out = status_inputs(tb, dates[0])
+        for d in dates[1:]:
+            out = out.unionByName(status_inputs(tb, d))
+        return out
     base = _shape(patient_records(tb)).withColumn("eval_date", F.explode(dates_array(dates)))
     t = tb.t_tarv
     picks = (latest_at_dates(t, KEY, "datatarv", "dataproxima", dates, tie_col="dias")
