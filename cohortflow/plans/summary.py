@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.codes import (age_band_years, age_group, code, folded, sex,
                                         vl_suppression)
 from cohortflow.functions.dates import days_between, to_date_value, years_between_boundaries
-from cohortflow.operators.events import earliest_per_key, latest_per_key, top_k_per_key
+from cohortflow.operators.events import earliest_per_key, latest_dated, latest_per_key, top_k_per_key
 from cohortflow.plans.facilities import facility_geography
 from cohortflow.plans.labs import VIRAL_LOAD, is_exam, lab_rows
 from cohortflow.plans.status import patient_records
@@ -51,7 +51,7 @@ def patient_summary(tb: Tables, as_of=SUMMARY_DATE) -> DataFrame:
                                                    F.col("codregime").alias("first_regimen"))
     last = last_pickups(tb, as_of)
     s = tb.t_seguimento.filter(F.col("dataseguimento") < e)
-    cons = latest_per_key(s, KEY, ["dataseguimento", "dataproximaconsulta"]).select(
+    cons = latest_dated(s, KEY, "dataseguimento", "dataproximaconsulta").select(
         *KEY, F.col("dataseguimento").alias("last_consultation"),
         F.col("dataproximaconsulta").alias("last_next_consultation"))
     labs = lab_rows(tb).filter(F.col("dataresultado") < e)
