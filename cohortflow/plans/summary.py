@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.codes import (age_band_years, age_group, code, folded, sex,
                                         vl_suppression)
 from cohortflow.functions.dates import days_between, to_date_value, years_between_boundaries
-from cohortflow.operators.events import earliest_per_key, latest_dated, latest_per_key, top_k_per_key
+from cohortflow.operators.events import latest_dated, latest_per_key, top_k_per_key
 from cohortflow.plans.facilities import facility_geography
 from cohortflow.plans.labs import VIRAL_LOAD, is_exam, lab_rows
 from cohortflow.plans.status import patient_records
@@ -45,29 +45,36 @@ def patient_summary(tb: Tables, as_of=SUMMARY_DATE) -> DataFrame:
     pats = patient_records(tb)
     geo = facility_geography(tb, strict=False)
     preg = tb.t_adulto.groupBy(*KEY).agg(F.max("gravida").alias("pregnant"))
+    # First starting pickup and last pickup per record in one aggregate over one scan.
     t = tb.t_tarv.filter(F.col("datatarv") < e)
-    first = earliest_per_key(t.filter(code("tipotarv") == "INICIA"), KEY, ["datatarv"],
-                             ["codregime"]).select(*KEY, F.col("datatarv").alias("first_pickup"),
-                                                   F.col("codregime").alias("first_regimen"))
-    last = last_pickups(tb, as_of)
+    starts = code("tipotarv") == "INICIA"
+    picks = t.groupBy(*KEY).agg(
+        F.min(F.when(starts, F.struct("datatarv", "codregime"))).alias("_f"),
+        F.max(F.struct("datatarv", "dataproxima", "codregime")).alias("_l")).select(
+        *KEY, F.col("_f.datatarv").alias("first_pickup"), F.col("_f.codregime").alias("first_regimen"),
+        F.col("_l.datatarv").alias("last_pickup"), F.col("_l.dataproxima").alias("last_next_pickup"),
+        F.col("_l.codregime").alias("last_regimen"))
     s = tb.t_seguimento.filter(F.col("dataseguimento") < e)
     cons = latest_dated(s, KEY, "dataseguimento", "dataproximaconsulta").select(
         *KEY, F.col("dataseguimento").alias("last_consultation"),
         F.col("dataproximaconsulta").alias("last_next_consultation"))
+    # Last PCR, first and last viral load per record in one aggregate over one scan.
+    # The first viral load on a day is the largest non-NULL result.
     labs = lab_rows(tb).filter(F.col("dataresultado") < e)
-    pcr = latest_per_key(labs.filter(is_exam("PCR")), KEY, ["dataresultado", "codparametro"]).select(
-        *KEY, F.col("dataresultado").alias("last_pcr_date"), F.col("codparametro").alias("pcr_result"))
-    vl = labs.filter(is_exam(VIRAL_LOAD)).select(*KEY, F.col("dataresultado").alias("d"),
-                                                 F.col("resultado").alias("r"))
-    vls = vl.groupBy(*KEY).agg(
-        F.min(F.struct("d", F.col("r").isNull().alias("n"), (-F.col("r")).alias("m"), "r")).alias("_f"),
-        F.max(F.struct("d", "r")).alias("_l")).select(
-        *KEY, F.col("_f.d").alias("first_vl_date"), F.col("_f.r").alias("first_vl"),
+    is_pcr, is_vl = is_exam("PCR"), is_exam(VIRAL_LOAD)
+    d, r = F.col("dataresultado").alias("d"), F.col("resultado").alias("r")
+    lab = labs.filter(is_pcr | is_vl).groupBy(*KEY).agg(
+        F.max(F.when(is_pcr, F.struct("dataresultado", "codparametro"))).alias("_p"),
+        F.min(F.when(is_vl, F.struct(d, F.col("resultado").isNull().alias("n"),
+                                     (-F.col("resultado")).alias("m"), r))).alias("_f"),
+        F.max(F.when(is_vl, F.struct(d, r))).alias("_l")).select(
+        *KEY, F.col("_p.dataresultado").alias("last_pcr_date"), F.col("_p.codparametro").alias("pcr_result"),
+        F.col("_f.d").alias("first_vl_date"), F.col("_f.r").alias("first_vl"),
         F.col("_l.d").alias("last_vl_date"), F.col("_l.r").alias("last_vl"))
     grp = latest_per_key(tb.t_gaac_actividades.filter(F.col("datainscricao") < e),
         KEY, ["datainscricao", "numgaac"]).select(*KEY, F.col("numgaac").alias("group_number"))
     out = pats.join(geo, ["hdd", "accessfilepath"], "left")
-    for part in (preg, first, last, cons, pcr, vls, grp):
+    for part in (preg, picks, cons, lab, grp):
         out = out.join(part, KEY, "left")
     return out.select(
         *KEY, "hdd", "province", "district", "facility", sex("sexo").alias("sex"),
