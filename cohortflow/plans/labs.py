@@ -130,10 +130,10 @@ def vl_history(tb: Tables) -> DataFrame:
     r = (_vl(tb).filter(F.col("dataresultado").isNotNull())
          .select("nid", F.col("dataresultado").alias("test_date"), F.col("resultado").alias("result"))
          .distinct())
-    dates = _ranked_dates(r.select("nid", "test_date").distinct(), "sequence")
-    return (r.join(dates, ["nid", "test_date"], "inner")
-            .select("nid", "test_date", "result", F.col("sequence").cast("int").alias("sequence"),
-                    vl_suppression(F.col("result"), "NOT FAILED", "FAILED").alias("label")))
+    # dense_rank over the distinct rows numbers each nid's distinct test dates.
+    sequence = F.dense_rank().over(Window.partitionBy("nid").orderBy("test_date"))
+    return r.select("nid", "test_date", "result", sequence.cast("int").alias("sequence"),
+                    vl_suppression(F.col("result"), "NOT FAILED", "FAILED").alias("label"))
 
 
 def tx_pvls(tb: Tables, run_date=RUN_DATE, months_on_art: int = 3) -> DataFrame:

@@ -174,17 +174,16 @@ def view_visit(tb: Tables) -> DataFrame:
     three-way full join with an OR condition by one shuffle.
     """
     labs = lab_rows(tb).filter(F.col("dataresultado").isNotNull())
-    alt = labs.filter(is_exam("ALT") & F.col("param").isNull()).select(
-        *KEY, F.col("dataresultado").alias("visit_date"), F.lit("alt").alias("m"),
-        F.col("resultado").alias("v"))
-    cd4 = labs.filter(is_exam("CD4") & (F.col("param") == "ABSOLUTO")).select(
-        *KEY, F.col("dataresultado").alias("visit_date"), F.lit("cd4").alias("m"),
-        F.col("resultado").alias("v"))
+    is_alt = is_exam("ALT") & F.col("param").isNull()
+    is_cd4 = is_exam("CD4") & (F.col("param") == "ABSOLUTO")
+    alt_cd4 = labs.filter(is_alt | is_cd4).select(
+        *KEY, F.col("dataresultado").alias("visit_date"),
+        F.when(is_alt, F.lit("alt")).otherwise(F.lit("cd4")).alias("m"), F.col("resultado").alias("v"))
     bmi = (tb.t_observacaopaciente.filter(F.col("data").isNotNull())
            .filter(measure_of(F.col("codobservacao")) == "bmi")
            .select(*KEY, F.col("data").alias("visit_date"), F.lit("bmi").alias("m"),
                    F.col("valor").alias("v")))
-    stacked = alt.unionByName(cd4).unionByName(bmi)
+    stacked = alt_cd4.unionByName(bmi)
     return stacked.groupBy(*KEY, "visit_date").agg(
         *[F.max(F.when(F.col("m") == m, F.col("v"))).alias(m) for m in ("alt", "bmi", "cd4")])
 
