@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.codes import DEATH_CODES, TRANSFER_CODE, code, sex
 from cohortflow.functions.dates import fiscal_year, to_date_value
-from cohortflow.operators.events import earliest_per_key, latest_on_or_before, latest_per_key
+from cohortflow.operators.events import (date_order_key, earliest_per_key, latest_on_or_before,
+                                         latest_per_key)
 from cohortflow.plans import status as st
 from cohortflow.plans.facilities import facility_geography
 from cohortflow.sources.tables import KEY, Tables
@@ -115,31 +116,42 @@ def retention_bulletin(tb: Tables, months=(6, 12, 18), cohort_year: int = 2017,
 
     At 6 months the latest pickup by date is used; at longer horizons the pickup
     with the latest next date, which credits a long supply given before O.
+    Each event table is read once: its rows are joined to the cohort's one row
+    per record and reduced by one aggregate holding a conditional maximum per
+    horizon, so no event row is repeated per horizon.
     """
+    ms = [int(m) for m in months]
     pats = (st.patient_records(tb)
             .filter(F.year("datainiciotarv") == cohort_year)
             .select(*KEY, F.col("datainiciotarv").alias("S"), F.col("datasaidatarv").alias("X"),
                     F.col("codestado").alias("code")))
-    t = tb.t_tarv.select(*KEY, F.col("datatarv").alias("P"), F.col("dataproxima").alias("NP"))
-    first = (t.filter(F.col("P") <= F.lit(to_date_value(first_pickup_by)))
-             .groupBy(*KEY).agg(F.min("P").alias("_first")))
-    cohort = (pats.join(first, KEY, "inner")
-              .filter(F.col("_first") <= F.add_months(F.col("S"), 6)).drop("_first"))
-    ent = (cohort.withColumn("months", F.explode(F.array(*[F.lit(int(m)) for m in months])))
-           .withColumn("O", F.add_months(F.col("S"), F.col("months"))))
-    j = t.join(ent.select(*KEY, "months", "O"), KEY, "inner").filter(F.col("P") <= F.col("O"))
-    picks = j.groupBy(*KEY, "months").agg(
-        F.max(F.struct("P", "NP")).alias("_by_date"),
-        F.max(F.struct(F.col("NP").alias("NP"), F.col("P").alias("P"))).alias("_by_next"))
-    picks = picks.select(
-        *KEY, "months",
-        F.when(F.col("months") == 6, F.col("_by_date.P")).otherwise(F.col("_by_next.P")).alias("P"),
-        F.when(F.col("months") == 6, F.col("_by_date.NP")).otherwise(F.col("_by_next.NP")).alias("NP"))
-    cons = latest_on_or_before(
-        tb.t_seguimento.select(*KEY, F.col("dataseguimento").alias("C"),
-                               F.col("dataproximaconsulta").alias("NC")),
-        ent, KEY, "C", "O", "NC", entity_keys=["months"])
-    df = (ent.join(picks, [*KEY, "months"], "left").join(cons, [*KEY, "months"], "left"))
+    S = F.col("S")
+    starts = pats.select(*KEY, "S")
+    t = (tb.t_tarv.select(*KEY, F.col("datatarv").alias("P"), F.col("dataproxima").alias("NP"))
+         .join(starts, KEY, "inner"))
+
+    def pick_order(m: int) -> Column:
+        return F.struct("P", "NP") if m == 6 else F.struct(F.col("NP").alias("NP"), F.col("P").alias("P"))
+
+    picks = t.groupBy(*KEY, "S").agg(
+        F.min(F.when(F.col("P") <= F.lit(to_date_value(first_pickup_by)), F.col("P"))).alias("_first"),
+        *[F.max(F.when(F.col("P") <= F.add_months(S, m), pick_order(m))).alias(f"_p{m}") for m in ms])
+    c = (tb.t_seguimento.select(*KEY, F.col("dataseguimento").alias("C"),
+                                F.col("dataproximaconsulta").alias("NC"))
+         .join(starts, KEY, "inner").withColumn("_ord", date_order_key("C", "NC")))
+    cons_aggs = []
+    for m in ms:
+        by_o = F.when(F.col("C") <= F.add_months(S, m), F.col("_ord"))
+        cons_aggs += [F.max_by("C", by_o).alias(f"_c{m}"), F.max_by("NC", by_o).alias(f"_nc{m}")]
+    cons = c.groupBy(*KEY, "S").agg(*cons_aggs)
+    cohort = (pats.join(picks.drop("S"), KEY, "inner")
+              .filter(F.col("_first") <= F.add_months(S, 6))
+              .join(cons.drop("S"), KEY, "left"))
+    horizons = F.explode(F.array(*[
+        F.struct(F.lit(m).alias("months"), F.add_months(S, m).alias("O"),
+                 F.col(f"_p{m}.P").alias("P"), F.col(f"_p{m}.NP").alias("NP"),
+                 F.col(f"_c{m}").alias("C"), F.col(f"_nc{m}").alias("NC")) for m in ms]))
+    df = cohort.select(*KEY, "S", "X", "code", horizons.alias("_h")).select(*KEY, "S", "X", "code", "_h.*")
     O = F.col("O")
     lo3, lo2 = F.add_months(O, -3), F.add_months(O, -2)
     contact = ((F.col("P") > lo3) | (F.col("C") > lo3) | (F.col("NC") > lo3) | (F.col("NP") > lo2))
