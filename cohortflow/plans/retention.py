@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.codes import DEATH_CODES, TRANSFER_CODE, code, sex
 from cohortflow.functions.dates import fiscal_year, to_date_value
-from cohortflow.operators.events import (date_order_key, earliest_per_key, latest_on_or_before,
-                                         latest_per_key)
+from cohortflow.operators.events import date_order_key, latest_on_or_before
 from cohortflow.plans import status as st
 from cohortflow.plans.facilities import facility_geography
 from cohortflow.sources.tables import KEY, Tables
@@ -167,26 +166,23 @@ def retention_bulletin(tb: Tables, months=(6, 12, 18), cohort_year: int = 2017,
 def retention_with_labs(tb: Tables, cohort: DataFrame | None = None) -> DataFrame:
     """12-month cohort plus the last viral load by O and the first CD4 of any kind.
 
-    Lab rows match on nid alone, across source files.
+    Lab rows match on nid alone, across source files.  Viral loads and CD4s come
+    from one pass over the lab table joined once to the cohort; one aggregate per
+    record then keeps the latest viral load by O and the earliest CD4.
     """
     from cohortflow.plans.labs import is_exam, lab_rows
 
     coh = cohort if cohort is not None else retention_12m(tb)
-    labs = lab_rows(tb)
-    vl = labs.filter(is_exam("CARGA VIRAL")).select("nid", F.col("dataresultado").alias("d"),
-                                                    F.col("resultado").alias("r"))
-    ent = coh.select(*KEY, F.col("outcome_date").alias("O"))
-    last_vl = (vl.join(ent, "nid", "inner").filter(F.col("d") <= F.col("O"))
-               .transform(lambda j: latest_per_key(j, KEY, ["d", "r"])))
-    cd4 = labs.filter(is_exam("CD4")).select("nid", F.col("dataresultado").alias("d"),
-                                             F.col("resultado").alias("r"))
-    first_cd4 = earliest_per_key(cd4, ["nid"], ["d", "r"])
-    return (coh.select(*KEY, "outcome")
-            .join(last_vl.select(*KEY, F.col("r").alias("vl_result"), F.col("d").alias("vl_date")),
-                  KEY, "left")
-            .join(first_cd4.select("nid", F.col("r").alias("cd4_result"),
-                                   F.col("d").alias("cd4_date")), "nid", "left")
-            .select(*KEY, "outcome", "vl_result", "vl_date", "cd4_result", "cd4_date"))
+    is_vl, is_cd4 = is_exam("CARGA VIRAL"), is_exam("CD4")
+    rows = (lab_rows(tb).filter(is_vl | is_cd4)
+            .select("nid", F.col("dataresultado").alias("d"), F.col("resultado").alias("r"),
+                    F.coalesce(is_vl, F.lit(False)).alias("_vl")))
+    j = coh.select(*KEY, "outcome", F.col("outcome_date").alias("O")).join(rows, "nid", "left")
+    per = j.groupBy(*KEY, "outcome").agg(
+        F.max(F.when(F.col("_vl") & (F.col("d") <= F.col("O")), F.struct("d", "r"))).alias("_v"),
+        F.min(F.when(~F.col("_vl"), F.struct("d", "r"))).alias("_c"))
+    return per.select(*KEY, "outcome", F.col("_v.r").alias("vl_result"), F.col("_v.d").alias("vl_date"),
+                      F.col("_c.r").alias("cd4_result"), F.col("_c.d").alias("cd4_date"))
 
 
 def retention_base_extract(tb: Tables) -> DataFrame:
