@@ -24,11 +24,28 @@ def _target_nid(tb: Tables, nid: str | None) -> DataFrame:
     return tb.t_paciente.agg(F.min("nid").alias("nid"))
 
 
+class _TracedNid(Tables):
+    """The same tables, each restricted to the rows of one traced nid (a one-row frame)."""
+
+    def __init__(self, tb: Tables, target: DataFrame):
+        super().__init__(tb.spark, tb.root)
+        self._target = target
+
+    def __getattr__(self, name: str) -> DataFrame:
+        df = super().__getattr__(name)
+        return df.join(self._target, "nid", "left_semi") if "nid" in df.columns else df
+
+
 def patient_trace(tb: Tables, nid: str | None = None, as_of=TRACE_DATE) -> DataFrame:
-    """Every patient row, pickup, consultation and the status outcome recorded for one nid."""
+    """Every patient row, pickup, consultation and the status outcome recorded for one nid.
+
+    Status depends only on a record's own rows, so it is computed from tables
+    already restricted to the traced nid instead of for every record.
+    """
     from cohortflow.plans.treatment import tx_curr_status
 
     target = _target_nid(tb, nid)
+    tb = _TracedNid(tb, target)
     cols = ["kind", *KEY, "event_date", "next_date", "code"]
     pats = tb.t_paciente.select(F.lit("patient").alias("kind"), *KEY,
                                 F.col("datainiciotarv").alias("event_date"),
