@@ -238,3 +238,17 @@ def test_independent_of_partition_count(spark, data_dir, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_eligibility_runs_equal_single_dates(spark, data_dir, scale):
+    from cohortflow.plans import dispensing
+
+    t = Tables(spark, str(data_dir / scale))
+    dates = ["2019-03-21", "2019-06-21", "2019-09-21"]
+    runs = dispensing.eligible_3mdd_runs(t, dates)
+    for i, d in enumerate(dates):
+        got = rows_of(runs.filter(F.col("run") == i).select("nid", "accessfilepath", "hdd"))
+        want = rows_of(dispensing.eligible_3mdd(t, d).filter(F.col("eligible") == "Eligible")
+                       .select("nid", "accessfilepath", "hdd"))
+        assert got == want, (d, len(got), len(want))
