@@ -1,12 +1,12 @@
-"""Connected groups over shared attribute keys (transitive record linkage).
-
-Records are linked when they share any group key (for example the same patient
-number, or the same facility, birth date, sex and start).  Groups are found by
-min-label propagation on the record/key bipartite graph: each round, every key
-takes the least label of its records and every record the least label of its
-keys.  Each round is two partial aggregates and two joins; the loop stops
-when no label changes, and lineage is cut through the session's shared
-checkpoint folder so long chains neither grow the plan nor die with an executor.
+"""Connected components of a link graph, for transitive record linkage.
+
+Components are found by alternating two rewrites of the edge list.  In the first,
+every node hands its greater neighbours to the least node it knows; in the second,
+it does so with its smaller neighbours.  Long chains halve with each round, so the
+number of rounds grows with the logarithm of the longest chain, and the loop ends
+only when the edges no longer change.  A round is aggregates with a map-side combine
+and joins against one row per node, so a hub with very many links is never gathered
+in one task.
 """
 
 from __future__ import annotations
@@ -17,26 +17,46 @@ from pyspark.sql import functions as F
 from cohortflow.session import cut_lineage
 
 
-def connected_groups(memberships: DataFrame, node: str = "node", key: str = "key",
-                     max_rounds: int = 50) -> DataFrame:
+def _hand_over_greater(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select("lo", "hi")).toDF("a", "b")
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return (both.filter("b > a").join(least, "a")
+            .select(F.col("b").alias("hi"), F.col("m").alias("lo")).distinct())
+
+
+def _hand_over_smaller(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = edges.join(least, "hi").filter("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return moved.union(least.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """(node, component) of every node with a link; ``component`` is its least reachable node.
+
+    ``edges`` may hold repeats, both directions and self-links; NULL ends are ignored.
+    Nodes without a link to another node get no row.
+    """
+    a, b = F.col(left), F.col(right)
+    e = cut_lineage(edges.filter(a != b).select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct())
+    seen = None
+    while True:
+        mark = e.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if mark == seen or not mark[0]:
+            return e.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
+                e.select("lo", "lo")).distinct()
+        seen = mark
+        e = cut_lineage(_hand_over_smaller(_hand_over_greater(e)))
+
+
+def connected_groups(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """(node, group): ``group`` is the least node id connected to it through shared keys.
 
     ``memberships`` holds one row per (node, key); a node with no key row must
-    still appear once with a NULL key so it becomes its own group.
+    still appear once with a NULL key so it becomes its own group.  The nodes of a key
+    are linked to the least of them, never to each other.
     """
     m = memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct()
-    m = cut_lineage(m)
-    labels = m.select("n").distinct().withColumn("g", F.col("n"))
-    edges = m.filter(F.col("k").isNotNull())
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "n").groupBy("k").agg(F.min("g").alias("kg"))
-        pushed = edges.join(key_label, "k").groupBy("n").agg(F.min("kg").alias("g2"))
-        nxt = (labels.join(pushed, "n", "left")
-               .select("n", F.least("g", F.coalesce("g2", "g")).alias("g")))
-        nxt = cut_lineage(nxt)
-        changed = nxt.join(labels.withColumnRenamed("g", "g0"), "n").filter(F.col("g") != F.col("g0"))
-        done = changed.isEmpty()
-        labels = nxt
-        if done:
-            break
-    return labels.select(F.col("n").alias(node), F.col("g").alias("group"))
+    least = m.filter(F.col("k").isNotNull()).groupBy("k").agg(F.min("n").alias("first"))
+    found = connected_components(m.join(least, "k").select("n", "first"), "n", "first")
+    return (m.select("n").distinct().join(found, F.col("n") == F.col("node"), "left")
+            .select(F.col("n").alias(node), F.coalesce("component", "n").alias("group")))

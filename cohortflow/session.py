@@ -1,7 +1,9 @@
-"""Session helpers: the shared checkpoint folder and recommended settings."""
+"""Session helpers: the shared checkpoint folder, lineage cuts and recommended settings."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -16,41 +18,37 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Lineage is cut there and streaming state lives there, so it must be
-    visible to every executor; a machine-local folder is never substituted.
+    Lineage is cut there and streaming state lives there, so it must be visible to
+    every executor.  Only a session that names none, such as a local trial run, gets
+    one under its warehouse directory, and keeps it from then on.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cohortflow_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", d)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
-def has_checkpoint_root(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint into the shared checkpoint folder (survives executor loss)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (survives executor loss).
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
 
-    Without a configured folder the plan keeps its lineage, which Spark can
-    always recompute; a machine-local folder is never used instead.
+    For intermediate results that several later steps read: they share one computation,
+    later scans prune columns, and a lost executor costs no recomputation.
     """
     spark = df.sparkSession
-    if not has_checkpoint_root(spark):
-        return df
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A folder for a job's own output and state, under the shared checkpoint folder.
-
-    When the session names no checkpoint folder, one is set under the session's
-    warehouse directory (its configured table storage) and used from then on.
-    """
-    if not has_checkpoint_root(spark):
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cohortflow_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    """A folder for a job's own output and state, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{name}"
