@@ -10,34 +10,42 @@ import numpy as np
 class WordCache:
     """Remembers one row of numbers for each distinct word a worker has met.
 
-    ``compute`` turns a list of new words into an array with a row for each.  The cache
-    is emptied whenever it exceeds ``limit`` words, which bounds its memory.
+    ``compute`` turns a list of new words into an array with a row for each.  When the cache
+    exceeds ``limit`` words, the less used half is forgotten, which bounds its memory.
     """
 
     def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 300_000):
         self.compute, self.limit = compute, limit
-        self.clear()
-
-    def clear(self) -> None:
         self.index: dict[str, int] = {}
         self.values: np.ndarray | None = None
+        self.uses = np.zeros(0, np.int64)
+
+    def shrink(self) -> None:
+        known = len(self.index)
+        keep = np.sort(np.argsort(-self.uses[:known], kind="stable")[: self.limit // 2])
+        words = list(self.index)
+        self.index = {words[k]: i for i, k in enumerate(keep.tolist())}
+        self.values, self.uses = self.values[keep], self.uses[keep]
 
     def rows(self, words: list[str]) -> np.ndarray:
         """Positions of ``words`` in ``values``, which holds them all after this call."""
         new = list(set(words).difference(self.index))
-        if new and self.index and len(self.index) + len(new) > self.limit:
-            self.clear()
-            new = list(set(words))
+        if new and len(self.index) > self.limit // 2 and len(self.index) + len(new) > self.limit:
+            self.shrink()
+            new = list(set(words).difference(self.index))
         if new:
             found, known = self.compute(new), len(self.index)
             if self.values is None or known + len(new) > len(self.values):
-                grown = np.zeros((2 * (known + len(new)), *found.shape[1:]), found.dtype)
+                grown = np.zeros((known + 2 * len(new), *found.shape[1:]), found.dtype)
                 if known:
                     grown[:known] = self.values[:known]
                 self.values = grown
+                self.uses = np.concatenate([self.uses[:known], np.zeros(len(grown) - known, np.int64)])
             self.values[known: known + len(new)] = found
             self.index.update(zip(new, range(known, known + len(new))))
-        return np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        rows = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        self.uses += np.bincount(rows, minlength=len(self.uses))
+        return rows
 
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,47 +37,98 @@ BLOCK_TOKENS = 1 << 20
 
 # ------------------------------------------------------------------ tokenizing
 
+#: A blank before other white space, where a text can't be cut at every blank.
+_GAP = re.compile(r" \s")
+_START = re.compile(r" (?=\S)")
+#: A word of Latin letters and the marks behind it: always one piece each for the byte-level pattern.
+_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
+
+
 class _PieceEncoder(WordCache):
     """Encodes texts piece by piece, each distinct piece once.
 
     The byte-level pattern never joins a token across a blank that starts a word, so the
-    ids of the pieces between such blanks are those of the whole text.
+    ids of the pieces between such blanks are those of the whole text.  Pieces are kept
+    without their blank; a text's first piece, which has none, is marked by a zero character.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.library = Tokenizer.from_file(path)
-        pre = self.library.pre_tokenizer
+        pre, n = self.library.pre_tokenizer, self.library.get_vocab_size()
         self.splits = (isinstance(pre, pre_tokenizers.ByteLevel) and pre.use_regex and not pre.add_prefix_space
                        and self.library.normalizer is None)
-        super().__init__(self._encode_new)
-
-    def clear(self) -> None:
-        super().clear()
+        added = self.library.get_added_tokens_decoder()
+        # a character of a byte-level token stands for one byte
+        self.bytes = np.array([len(added[i].content.encode()) if i in added else len(self.library.id_to_token(i) or "")
+                               for i in range(n)], np.int64)
         self.flat, self.used = np.zeros(1 << 20, np.uint32), 0
-
-    def _encode_new(self, pieces: list[str]) -> np.ndarray:
-        coded = [e.ids for e in self.library.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-        ids = np.fromiter((i for c in coded for i in c), np.uint32, int(lengths.sum()))
+        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        other = [b for b in range(256) if b not in plain]
+        # byte-level models write bytes that can't be printed as characters from 256 on
+        self.letters = {b: 256 + i for i, b in enumerate(other)}
+        self.blank = chr(self.letters[ord(" ")])
+        self.marks: dict[str, list[int]] = {"": []}
+        super().__init__(self._encode_new, limit)
+
+    def _model_ids(self, piece: str) -> list[int]:
+        if piece.isascii():
+            written = piece.replace(" ", self.blank)
+        else:
+            written = piece.encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.library.model.tokenize(written)]
+
+    def _store(self, ids: np.ndarray) -> int:
         if self.used + ids.size > self.flat.size:
             self.flat = np.concatenate([self.flat[: self.used], np.zeros(self.used + 2 * ids.size, np.uint32)])
         self.flat[self.used: self.used + ids.size] = ids
-        starts = self.used + np.cumsum(lengths) - lengths
         self.used += ids.size
-        return np.stack([starts, lengths], axis=1)
+        return self.used - ids.size
+
+    def shrink(self) -> None:
+        super().shrink()
+        starts, lengths = self.values.T
+        self.flat = self.flat[runs(starts, lengths)]
+        self.used = self.flat.size
+        self.values = np.stack([np.cumsum(lengths) - lengths, lengths], axis=1)
+
+    def _encode_new(self, pieces: list[str]) -> np.ndarray:
+        """Start and length of each piece's ids in ``flat``."""
+        out = np.zeros((len(pieces), 2), np.int64)
+        at, coded, inner, first = [], [], [], []
+        for i, p in enumerate(pieces):
+            if m := _WORD.fullmatch(p):
+                word, marks = m.groups()
+                if marks not in self.marks:
+                    self.marks[marks] = self._model_ids(marks)
+                at.append(i)
+                coded.append(self._model_ids(" " + word) + self.marks[marks])
+            else:
+                (first if p[:1] == "\0" else inner).append(i)
+        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+        start = self._store(np.fromiter(chain.from_iterable(coded), np.uint32, int(lengths.sum())))
+        out[at] = np.stack([start + np.cumsum(lengths) - lengths, lengths], axis=1)
+        # other pieces go to the library as one text, and their bytes tell their ids apart
+        for group in [inner[i: i + 2000] for i in range(0, len(inner), 2000)] + [[i] for i in first]:
+            texts = [" " + pieces[i] if pieces[i][:1] != "\0" else pieces[i][1:] for i in group]
+            ids = np.array(self.library.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(t.encode()) for t in texts]), "left") + 1
+            ends = np.minimum(ends, ids.size)
+            starts = np.concatenate([[0], ends[:-1]])
+            out[group] = np.stack([self._store(ids) + starts, ends - starts], axis=1)
+        return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if not self.splits:
-            return [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        if not self.splits or any("\0" in t for t in texts):
+            return [np.array(self.library.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.uint32) for t in texts]
         pieces, counts = [], []
         for t in texts:
-            first, *others = re.split(r" (?=\S)", t)
-            pieces.append(first)
-            pieces.extend([" " + p for p in others])
-            counts.append(1 + len(others))
+            part = _START.split(t) if _GAP.search(t) else t.split(" ")
+            part[0] = "\0" + part[0]
+            pieces.extend(part)
+            counts.append(len(part))
         rows = self.rows(pieces)
         starts, lengths = self.values[rows].T
         ids = self.flat[runs(starts, lengths)]
@@ -89,15 +141,22 @@ def _encoder(path: str) -> _PieceEncoder:
     return _PieceEncoder(path)
 
 
+def id_type(tokenizer: str, end_id: int) -> str:
+    """Two bytes where the vocabulary allows it, else four."""
+    return "<u2" if max(len(_encoder(tokenizer).bytes) - 1, end_id) < 1 << 16 else "<u4"
+
+
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """(_id, ids): each text's ids with ``end_id`` behind them, as little-endian 32-bit integers."""
+    """(_id, ids): each text's ids with ``end_id`` behind them, as little-endian integers of type ``id_type``."""
+    kind = id_type(tokenizer, end_id)
+
     def run(batches):
         encoder, end = _encoder(tokenizer), np.array([end_id], np.uint32)
         for batch in batches:
             at = 0
             for texts in in_batches(batch["_text"]):
                 yield pd.DataFrame({"_id": batch["_id"].iloc[at: at + len(texts)].to_numpy(),
-                                    "ids": [np.concatenate([i, end]).astype("<u4").tobytes() for i in encoder.encode(texts)]})
+                                    "ids": [np.concatenate([i, end]).astype(kind).tobytes() for i in encoder.encode(texts)]})
                 at += len(texts)
 
     return docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).mapInPandas(run, f"_id {docs.schema[id_col].dataType.simpleString()}, ids binary")
@@ -187,14 +246,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
     A NULL or empty text is coded as the end id alone.  Rows with a NULL id come first, and
     repeated ids are all kept.  Other columns are not read, and an empty table gives empty files.
     """
-    spark = docs.sparkSession
+    spark, width = docs.sparkSession, id_type(tokenizer, end_id)
     staged = stage_table(tokenize(docs, tokenizer, end_id, id_col, text), "token-ids")
 
     def count(batches):
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                part = np.bincount(np.frombuffer(ids, "<u4"))
+                part = np.bincount(np.frombuffer(ids, width))
                 if part.size > total.size:
                     part, total = total, part
                 total[: part.size] += part
@@ -215,8 +274,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
         def block():
             nonlocal start, ids, texts, waiting
-            sizes = [len(t) // 4 for t in texts]
-            bits, checkpoints = book.encode(np.frombuffer(b"".join(texts), "<u4"))
+            sizes = [len(t) // int(width[-1]) for t in texts]
+            bits, checkpoints = book.encode(np.frombuffer(b"".join(texts), width))
             row = pd.DataFrame({"part": [part], "start": [start], "ids": [ids], "sizes": [sizes],
                                 "bits": [bits], "checkpoints": [checkpoints]})
             start, ids, texts, waiting = start + waiting, [], [], 0
@@ -226,7 +285,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int,
             for i, t in zip(batch["_id"].astype(object), batch["ids"]):
                 ids.append(None if pd.isna(i) else i)
                 texts.append(t)
-                waiting += len(t) // 4
+                waiting += len(t) // int(width[-1])
                 if waiting >= BLOCK_TOKENS:
                     yield block()
         if texts:
