@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import mixing, simhash, token_files
+from cohortflow.llm import language, mixing, pii, simhash, token_files, toxicity
 from cohortflow.session import checkpoint_root
 
 END_OF_DOCUMENT = 2
@@ -45,3 +45,31 @@ def token_summary(read: DataFrame) -> DataFrame:
 
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document; the trees are fitted on a sample of the same table."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return pii.find_personal_data(docs, pii.fit_detector(docs))
+
+
+def toxicity_chain(spark: SparkSession, root: str, docs: DataFrame) -> toxicity.Chain:
+    """The chain for ``docs`` from the folder's labels: poor quality first, then toxicity."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return toxicity.fit_chain(docs, labels, {"poor": F.col("quality") == 0, "toxic": F.col("toxic") == 1})
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that the chain rejects, with the probability of each category."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    chain = toxicity_chain(spark, root, docs)
+    return (toxicity.with_toxicity(docs.select("doc_id", "text"), chain).filter(toxicity.is_rejected(chain))
+            .select("doc_id", *(F.col("_toxicity")[i].alias(c) for i, c in enumerate(chain.categories))))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from those whose id's checksum is not a multiple of five."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    return (language.predict_language(docs, language.learn(docs, ~held_out))
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))

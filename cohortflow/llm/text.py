@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class WordCache:
@@ -65,3 +67,9 @@ def in_batches(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[
             batch, size = [], 0
     if batch:
         yield batch
+
+
+def seeded_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
+    """About ``size`` rows, or all if there are fewer, chosen by the hash of their id."""
+    share = min(1.0, size / max(1, rows.count()))
+    return rows.filter(F.pmod(F.xxhash64(id_col, F.lit(17)), F.lit(1_000_000)) < int(share * 1_000_000))
