@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import language, mixing, pii, simhash, token_files, toxicity
+from cohortflow.llm import binary_codes, decontamination, language, mixing, pii, simhash, token_files, toxicity
 from cohortflow.session import checkpoint_root
 
 END_OF_DOCUMENT = 2
@@ -73,3 +73,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     return (language.predict_language(docs, language.learn(docs, ~held_out))
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or reworded."""
+    return decontamination.find_leaks(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of near-duplicates among all embeddings."""
+    return binary_codes.near_duplicate_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))

@@ -49,6 +49,11 @@ class WordCache:
         self.uses += np.bincount(rows, minlength=len(self.uses))
         return rows
 
+    def look_up(self, words: list[str]) -> np.ndarray:
+        """The row of numbers of each word."""
+        rows = self.rows(words)
+        return self.values[rows]
+
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every run, one run after the other."""

@@ -31,7 +31,9 @@ FOLDS = 5
 
 
 def distinct_words(text: str | None) -> set[str]:
-    return set(WORD.findall((text or "").lower()))
+    """The words of a text, and beginnings of five letters that stand for all their endings."""
+    words = set(WORD.findall((text or "").lower()))
+    return words | {w[:5] + "-" for w in words if len(w) > 5}
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
