@@ -31,16 +31,18 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 
-def token_files_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Position, number and checksum of every document's token ids, from the files written for them."""
+def token_files_summary(docs: DataFrame) -> DataFrame:
+    """Write token files for ``docs`` and return each document's position, number of ids and checksum from them."""
+    spark = docs.sparkSession
     path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
-    docs = spark.read.parquet(f"{root}/documents.parquet")
     token_files.write_token_files(docs, path, tokenizer_path(), end_id=END_OF_DOCUMENT)
-    return token_summary(token_files.read_token_files(spark, path))
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
-def token_summary(read: DataFrame) -> DataFrame:
-    return read.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+def token_files_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Position, number and checksum of every document's token ids, from the files written for them."""
+    return token_files_summary(spark.read.parquet(f"{root}/documents.parquet"))
 
 
 def tokenizer_path() -> str:
