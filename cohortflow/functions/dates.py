@@ -106,7 +106,7 @@ def parse_text_date(text) -> Column:
     name; two-digit years 13 to 19 mean 2013 to 2019.  Anything else, an
     impossible day such as 31 April, or empty text gives NULL.
     """
-    t = F.substring_index(F.ltrim(text if isinstance(text, Column) else F.col(text)), " ", 1)
+    t = F.substring_index(text if isinstance(text, Column) else F.col(text), " ", 1)
     ok = t.rlike(_TEXT_DATE)
     day = F.regexp_extract(t, _TEXT_DATE, 1)
     mon = F.regexp_extract(t, _TEXT_DATE, 2)

@@ -74,8 +74,9 @@ def retention_cohort(tb: Tables, outcome_date: Callable[[Column], Column],
             .select(*KEY, "hdd", "sexo", F.col("datainiciotarv").alias("S"),
                     F.col("datasaidatarv").alias("X"), F.col("codestado").alias("code"))
             .withColumn("O", outcome_date(F.col("S"))))
-    picks = latest_on_or_before(tb.t_tarv.select(*KEY, F.col("datatarv").alias("P"),
-                                                 F.col("dataproxima").alias("NP")),
+    # a latest pickup before the cohort's first start can't follow any start
+    recent = tb.t_tarv.filter(F.col("datatarv") >= F.lit(to_date_value(cohort_start)))
+    picks = latest_on_or_before(recent.select(*KEY, F.col("datatarv").alias("P"), F.col("dataproxima").alias("NP")),
                                 pats, KEY, "P", "O", "NP")
     cons = latest_on_or_before(tb.t_seguimento.select(*KEY, F.col("dataseguimento").alias("C"),
                                                       F.col("dataproximaconsulta").alias("NC")),

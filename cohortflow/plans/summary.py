@@ -240,7 +240,7 @@ def regimen_switch(tb: Tables, seen_from="2019-06-20", seen_to="2019-09-21",
                                                     to_date_value(seen_to))).select(*KEY)
     t = tb.t_tarv.filter(F.col("datatarv").between(to_date_value(look_from), to_date_value(look_to)))
     top = top_k_per_key(t, KEY, [F.col("datatarv").desc(), F.col("dataproxima").desc_nulls_last(),
-                                 F.col("codregime").desc_nulls_last(),
+                                 code("codregime").desc_nulls_last(),
                                  F.col("idtarv").desc_nulls_last()], 3, distinct_ties=True)
     three = top.groupBy(*KEY).agg(
         F.count_distinct("rank").alias("n"),

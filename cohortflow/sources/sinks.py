@@ -16,16 +16,24 @@ from pyspark.sql import types as T
 
 
 def sink_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the table at ``path`` (or, when partitioned, the partitions present in ``df``)."""
+    """Replace the table at ``path`` (or, when partitioned, the partitions present in ``df``).
+
+    A partition that gets no rows stays; ``replace_partition`` replaces a known one in any case.
+    """
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     w.parquet(path)
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace the one partition ``column=value`` of the table at ``path``, also when ``df`` is empty."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 def sink_report(df: DataFrame, path: str) -> None:
     """Export a report as delimited text with a header row (one file)."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def with_run_parameters(df: DataFrame, **params) -> DataFrame:

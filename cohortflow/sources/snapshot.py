@@ -13,9 +13,10 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-
-from cohortflow.sources.tables import MAIN_DATE, SCHEMAS, read_table, typed
+from cohortflow.sources.sinks import replace_partition
+from cohortflow.sources.tables import MAIN_DATE, SCHEMAS, read_table
 
 SNAPSHOT_DATE = "2020-03-20"
 
@@ -51,10 +52,17 @@ def tagged(spark: SparkSession, root: str, name: str, snapshot_date=SNAPSHOT_DAT
     return df.withColumn("_reason", quarantine_reason(df, name, snapshot_date))
 
 
+def dated(df: DataFrame) -> DataFrame:
+    """Timestamps become dates; every other value stays as it is."""
+    return df.select(*(F.col(f.name).cast("date").alias(f.name) if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType))
+                       else F.col(f.name) for f in df.schema.fields))
+
+
 def snapshot_counts(spark: SparkSession, root: str, snapshot_date=SNAPSHOT_DATE) -> DataFrame:
-    """Rows read, loaded and quarantined per table (no write)."""
+    """Rows read, loaded and quarantined per table (no write); a changed schema is rejected."""
     parts = []
     for name in SCHEMAS:
+        check_schema(spark, root, name)
         t = tagged(spark, root, name, snapshot_date)
         parts.append(t.agg(F.count(F.lit(1)).alias("rows_read"),
                            F.sum(F.col("_reason").isNull().cast("long")).alias("rows_loaded"),
@@ -80,11 +88,7 @@ def load_snapshot(spark: SparkSession, root: str, out: str, snapshot_date=SNAPSH
     q_frames = []
     for name in SCHEMAS:
         t = tagged(spark, root, name, snapshot_date)
-        good = typed(t.filter(F.col("_reason").isNull()).drop("_reason")) if name != "mdd_enrolment_extract" \
-            else t.filter(F.col("_reason").isNull()).drop("_reason")
-        (good.withColumn("snapshot", F.lit(snap)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot")
-         .parquet(f"{out.rstrip('/')}/{name}"))
+        replace_partition(dated(t.filter(F.col("_reason").isNull()).drop("_reason")), f"{out.rstrip('/')}/{name}", "snapshot", snap)
         bad = t.filter(F.col("_reason").isNotNull())
         q_frames.append(bad.select(F.lit(name).alias("table_name"), F.col("_reason").alias("reason"),
                                    F.to_json(F.struct(*[c for c in bad.columns if c != "_reason"]))
@@ -92,9 +96,7 @@ def load_snapshot(spark: SparkSession, root: str, out: str, snapshot_date=SNAPSH
     q = q_frames[0]
     for f in q_frames[1:]:
         q = q.unionByName(f)
-    (q.withColumn("snapshot", F.lit(snap)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot")
-     .parquet(f"{out.rstrip('/')}/_quarantine"))
+    replace_partition(q, f"{out.rstrip('/')}/_quarantine", "snapshot", snap)
     return snapshot_counts(spark, root, snapshot_date)
 
 

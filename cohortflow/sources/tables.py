@@ -1,8 +1,7 @@
 """Declared schemas of the national treatment database and a lazy table bundle.
 
-Every table is read with its declared schema (no inference), so a file whose
-columns drift fails at read time instead of silently changing a result.  The
-typed view of a table turns each timestamp into its calendar date and strips
+Every table is read with its declared schema (no inference); the snapshot loader
+rejects files whose columns or types have changed.  The typed view of a table turns each timestamp into its calendar date and strips
 trailing blanks from ``nid``; the time of day never matters to any analysis.
 """
 

@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the pickup table.
 
 Pickups arrive as files; about 1% of rows are entered late and stored after
-newer ones.  Both jobs keep per-key aggregates in Spark's state store (under a
-checkpoint folder, so a restart resumes without losing or doubling rows) and
-emit changed keys in update mode.  The sink is an idempotent upsert: each
+newer ones.  A checkpoint folder lets a restart resume without losing or doubling
+rows.  The overdue job keeps one row per patient record in Spark's state store; the
+daily job keeps its pickups in a table and counts only the days that a batch touched.
+The sink is an idempotent upsert: each
 micro-batch overwrites its own ``batch_id`` partition of a change log, and the
 current table is the newest change per key.  Rerunning a batch after a stop
 rewrites the same partition, so nothing is counted twice.
@@ -21,12 +22,17 @@ from cohortflow.functions.dates import days_between, to_date_value
 from cohortflow.sources.tables import KEY, SCHEMAS, typed
 
 
-def pickup_stream(spark: SparkSession, folder: str, pattern: str = "t_tarv*.parquet",
-                  files_per_trigger: int = 1) -> DataFrame:
-    """Typed stream of the pickup files in ``folder`` matching ``pattern``, with the declared schema."""
-    raw = (spark.readStream.schema(SCHEMAS["t_tarv"]).option("pathGlobFilter", pattern)
-           .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
-    return typed(raw)
+def pickup_stream(spark: SparkSession, folder: str, table: str = "t_tarv*.parquet",
+                  files_per_trigger: int | None = None) -> DataFrame:
+    """Typed stream of the pickup tables under ``folder`` that match ``table``.
+
+    A table may be one file or a folder of part files.  ``files_per_trigger`` bounds a
+    micro-batch; by default it takes all files that are there.
+    """
+    stream = spark.readStream.schema(SCHEMAS["t_tarv"])
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return typed(stream.parquet(f"{folder.rstrip('/')}/{table}"))
 
 
 def _upsert_sink(changes_path: str):
@@ -69,26 +75,44 @@ def overdue_view(state: DataFrame, as_of, grace: int = 28) -> DataFrame:
 
 
 def overdue_pickups(spark: SparkSession, source: str, folder: str, as_of="2019-12-21",
-                    pattern: str = "t_tarv*.parquet") -> DataFrame:
+                    table: str = "t_tarv*.parquet") -> DataFrame:
     """Stream pickups from ``source`` and return, per K, the latest pickup and whether it is overdue."""
-    run_to_completion(latest_pickup_state(pickup_stream(spark, source, pattern), as_of), folder)
+    run_to_completion(latest_pickup_state(pickup_stream(spark, source, table), as_of), folder)
     return overdue_view(current_rows(spark, folder, KEY), as_of)
 
 
-def daily_dispensing_state(pickups: DataFrame) -> DataFrame:
-    """Per (source, day, class): the sets of pickup ids and patients (bounded by one day's visits)."""
-    return (pickups.groupBy("accessfilepath", F.col("datatarv").alias("day"),
-                            dispensing_class(F.col("dias")).alias("class"))
-            .agg(F.collect_set("idtarv").alias("_ids"), F.collect_set("nid").alias("_nids")))
+DAILY_KEY = ["accessfilepath", "day", "class"]
+
+
+def daily_counts(pickups: DataFrame) -> DataFrame:
+    """Distinct pickups and patients per source, day and dispensing class."""
+    return pickups.groupBy(*DAILY_KEY).agg(F.count_distinct("idtarv").alias("pickups"), F.count_distinct("nid").alias("patients"))
+
 
+def _recount_days(folder: str):
+    """Keep each batch's pickups on disk, then count the days it touched again.
 
-def daily_view(state: DataFrame) -> DataFrame:
-    return state.select("accessfilepath", "day", "class", F.size("_ids").cast("long").alias("pickups"),
-                        F.size("_nids").cast("long").alias("patients"))
+    The stream holds no state of its own.  A batch that runs again rewrites its own
+    partitions, and counts only use batches up to its own, so nothing doubles.
+    """
+    record = _upsert_sink(f"{folder}/changes")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("accessfilepath", F.col("datatarv").alias("day"), dispensing_class(F.col("dias")).alias("class"),
+                            "idtarv", "nid", F.date_format("datatarv", "yyyy-MM").alias("month"), F.lit(batch_id).alias("batch_id"))
+        log = f"{folder}/pickups"
+        (rows.distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("month", "batch_id").parquet(log))
+        spark = batch.sparkSession
+        kept = spark.read.schema(rows.schema).parquet(log).filter(F.col("batch_id") <= batch_id)
+        touched = kept.filter(F.col("batch_id") == batch_id).select("month", "accessfilepath", "day").distinct()
+        record(daily_counts(kept.join(touched, ["month", "accessfilepath", "day"], "left_semi")), batch_id)
+    return write
 
 
 def daily_dispensing(spark: SparkSession, source: str, folder: str,
-                     pattern: str = "t_tarv*.parquet") -> DataFrame:
+                     table: str = "t_tarv*.parquet") -> DataFrame:
     """Stream pickups into daily counts per source file and class; late rows update their own day."""
-    run_to_completion(daily_dispensing_state(pickup_stream(spark, source, pattern)), folder)
-    return daily_view(current_rows(spark, folder, ["accessfilepath", "day", "class"]))
+    (pickup_stream(spark, source, table).writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+     .foreachBatch(_recount_days(folder)).trigger(availableNow=True).start().awaitTermination())
+    return current_rows(spark, folder, DAILY_KEY)

@@ -45,3 +45,22 @@ def test_restart_keeps_every_row_once(spark, data_dir, scratch):
     assert rows_of(daily) == rows_of(want, daily.columns)
     again = sp.overdue_pickups(spark, str(live), state)
     assert rows_of(again) == rows_of(streamed)
+
+
+def test_table_of_many_files_streams_like_a_batch(spark, data_dir, scratch):
+    """A pickup table stored as a folder of part files gives the batch result, also after a restart."""
+    table = scratch / "t_tarv.parquet"
+    table.mkdir()
+    rows = pq.read_table(data_dir / "sf0.001" / "t_tarv.parquet")
+    half = rows.num_rows // 2
+    pq.write_table(rows.slice(0, half), table / "part-00000.parquet")
+    sp.daily_dispensing(spark, str(scratch), str(scratch / "daily"))
+    sp.overdue_pickups(spark, str(scratch), str(scratch / "overdue"))
+    pq.write_table(rows.slice(half - 5), table / "part-00001.parquet")
+    tb = Tables(spark, str(scratch))
+    for _ in range(2):
+        daily = sp.daily_dispensing(spark, str(scratch), str(scratch / "daily"))
+        want = sp.daily_counts(tb.t_tarv.select("*", F.col("datatarv").alias("day"), dispensing_class(F.col("dias")).alias("class")))
+        assert rows_of(daily) == rows_of(want, daily.columns)
+        overdue = sp.overdue_pickups(spark, str(scratch), str(scratch / "overdue"))
+        assert rows_of(overdue) == rows_of(sp.overdue_view(sp.latest_pickup_state(tb.t_tarv, "2019-12-21"), "2019-12-21"))
