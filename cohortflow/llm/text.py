@@ -22,9 +22,10 @@ class WordCache:
         self.values: np.ndarray | None = None
         self.uses = np.zeros(0, np.int64)
 
-    def shrink(self) -> None:
+    def shrink(self, size: int) -> None:
+        """Forget all but the ``size`` most used words."""
         known = len(self.index)
-        keep = np.sort(np.argsort(-self.uses[:known], kind="stable")[: self.limit // 2])
+        keep = np.sort(np.argsort(-self.uses[:known], kind="stable")[:size])
         words = list(self.index)
         self.index = {words[k]: i for i, k in enumerate(keep.tolist())}
         self.values, self.uses = self.values[keep], self.uses[keep]
@@ -33,7 +34,7 @@ class WordCache:
         """Positions of ``words`` in ``values``, which holds them all after this call."""
         new = list(set(words).difference(self.index))
         if new and len(self.index) > self.limit // 2 and len(self.index) + len(new) > self.limit:
-            self.shrink()
+            self.shrink(self.limit // 2)
             new = list(set(words).difference(self.index))
         if new:
             found, known = self.compute(new), len(self.index)

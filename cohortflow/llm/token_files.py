@@ -33,6 +33,8 @@ from cohortflow.session import stage_table
 LONGEST_CODE = 18
 CHECKPOINT_EVERY = 128
 BLOCK_TOKENS = 1 << 20
+#: Pieces that a worker remembers from one task to the next.
+KEPT_PIECES = 50_000
 
 
 # ------------------------------------------------------------------ tokenizing
@@ -52,7 +54,7 @@ class _PieceEncoder(WordCache):
     without their blank; a text's first piece, which has none, is marked by a zero character.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 400_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.library = Tokenizer.from_file(path)
@@ -86,8 +88,8 @@ class _PieceEncoder(WordCache):
         self.used += ids.size
         return self.used - ids.size
 
-    def shrink(self) -> None:
-        super().shrink()
+    def shrink(self, size: int) -> None:
+        super().shrink(size)
         starts, lengths = self.values.T
         self.flat = self.flat[runs(starts, lengths)]
         self.used = self.flat.size
@@ -158,6 +160,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id
                 yield pd.DataFrame({"_id": batch["_id"].iloc[at: at + len(texts)].to_numpy(),
                                     "ids": [np.concatenate([i, end]).astype(kind).tobytes() for i in encoder.encode(texts)]})
                 at += len(texts)
+        if encoder.index:  # the worker lives on, and other jobs need its memory
+            encoder.shrink(KEPT_PIECES)
 
     return docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).mapInPandas(run, f"_id {docs.schema[id_col].dataType.simpleString()}, ids binary")
 
