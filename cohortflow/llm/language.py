@@ -17,6 +17,8 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,19 +39,27 @@ def words_of(text: str) -> list[str]:
     return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
+def bucket(feature: str) -> int:
+    return zlib.crc32(feature.encode("utf-8", "surrogatepass")) % BUCKETS
+
+
+#: Affixes and n-grams recur in many words, whole words don't.
+common_bucket = lru_cache(1 << 16)(bucket)
+
+
 def features(word: str) -> list[int]:
     """Hashed affixes of up to three letters, n-grams of two and three, and the word itself."""
     w = f"<{word[:40]}>"
-    found = [f"={word}", *(f"p{w[1:n + 1]}" for n in (1, 2, 3)), *(f"s{w[-n - 1:-1]}" for n in (1, 2, 3))]
+    found = ["p" + w[1:2], "p" + w[1:3], "p" + w[1:4], "s" + w[-2:-1], "s" + w[-3:-1], "s" + w[-4:-1]]
     found += [w[i: i + n] for n in (2, 3) for i in range(min(len(w) - n + 1, 20))]
-    return [zlib.crc32(f.encode("utf-8", "surrogatepass")) % BUCKETS for f in found]
+    return [bucket("=" + word), *map(common_bucket, found)]
 
 
 def word_scores(weights: np.ndarray, words: list[str]) -> np.ndarray:
     """The mean weight of a word's features, for each language."""
     found = [features(w) for w in words]
     sizes = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for f in found for i in f), np.int64, int(sizes.sum()))
+    flat = np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum()))
     return np.add.reduceat(weights[flat], np.cumsum(sizes) - sizes, axis=0) / np.sqrt(sizes)[:, None]
 
 
