@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.codes import folded
-from cohortflow.plans import (approx, dispensing, enrolment, extracts, labs, linkage, quality,
+from cohortflow.plans import (approx, dispensing, enrolment, extracts, labs, linkage, programme, quality,
                               retention, summary, treatment)
 from cohortflow.session import work_folder
 from cohortflow.sources import sinks, snapshot
@@ -472,3 +472,59 @@ def overdue_pickup_stream(spark, root):
 def daily_dispensing_stream(spark, root):
     return streams.daily_dispensing(spark, root, _folder(spark, "daily_dispensing", root))
 
+
+# -------------------------------------------------------- programme reports
+
+def active_by_province(spark, root):
+    return programme.active_by_province(_tb(spark, root))
+
+
+def active_with_exit(spark, root):
+    return programme.active_with_exit(_tb(spark, root))
+
+
+def status_by_time_on_art(spark, root):
+    return programme.status_by_time_on_art(_tb(spark, root))
+
+
+def treatment_episodes(spark, root):
+    return programme.treatment_episodes(_tb(spark, root))
+
+
+def time_to_treatment(spark, root):
+    return programme.time_to_treatment(_tb(spark, root))
+
+
+def ltfu_found_elsewhere(spark, root):
+    return programme.ltfu_found_elsewhere(_tb(spark, root))
+
+
+def quarterly_programme_report(spark, root):
+    return programme.quarterly_programme_report(_tb(spark, root))
+
+
+def write_quarterly_programme_report(spark, root, out):
+    """Write the report, check that all its levels have equal totals, and export it with a header row."""
+    sinks.sink_table(quarterly_programme_report(spark, root), f"{out}/table")
+    report = spark.read.parquet(f"{out}/table")
+    programme.check_equal_totals(report)
+    sinks.sink_report(report, f"{out}/report")
+
+
+def cd4_matrix_wide(spark, root):
+    return labs.cd4_matrix_wide(_tb(spark, root))
+
+
+def vl_matrix_wide(spark, root):
+    return labs.vl_matrix_wide(_tb(spark, root))
+
+
+def write_cd4_matrix_wide(spark, root, out):
+    """Write the CD4 matrix with separate columns for each visit number."""
+    wide = labs.spread_lists(cd4_matrix_wide(spark, root), {"test_dates": "date", "results": "cd4", "severities": "severity"})
+    sinks.sink_table(wide, out)
+
+
+def write_vl_matrix_wide(spark, root, out):
+    """Write the viral-load matrix with separate columns for each test number."""
+    sinks.sink_table(labs.spread_lists(vl_matrix_wide(spark, root), {"test_dates": "date", "results": "result"}), out)

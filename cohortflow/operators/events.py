@@ -1,4 +1,4 @@
-"""Per-entity event selection: latest row as of a date, top-k rows, validity intervals.
+"""Per-entity event selection: latest row as of a date and top-k rows.
 
 All are built so that a very large entity never has to fit in one task:
 
@@ -9,10 +9,6 @@ All are built so that a very large entity never has to fit in one task:
 * ``top_k_per_key`` filters on a rank, which Spark turns into a partial
   window-group limit before the shuffle, so at most ``k`` rows per key leave
   each map task.
-* ``latest_at_dates`` answers many evaluation dates with one pass: each
-  (key, date) keeps its latest row, a ``lead`` gives the interval during which
-  that row is the latest, and only the evaluation dates inside that interval
-  are exploded.  Output is keys x dates, never events x dates.
 """
 
 from __future__ import annotations
@@ -106,29 +102,6 @@ def dates_array(dates: Sequence) -> Column:
     return F.array(*[F.lit(_dt.date.fromisoformat(d) if isinstance(d, str) else d) for d in dates])
 
 
-def latest_at_dates(events: DataFrame, keys: Sequence[str], date_col: str, next_col: str | None,
-                    dates: Sequence, tie_col: str | None = None, eval_col: str = "eval_date") -> DataFrame:
-    """For every evaluation date E, each key's latest row dated on or before E.
-
-    Same-day rows are settled by the latest next date (NULL lowest), then by
-    ``tie_col``.  Returns keys, ``eval_col`` and the date, next-date and tie
-    columns; a key without any row by E has no output row for E.
-    """
-    # One shuffle by key serves both the per-day collapse and the window.
-    per_day = latest_dated(events.repartition(*keys), [*keys, date_col], date_col, next_col, tie_col)
-    w = Window.partitionBy(*keys).orderBy(F.col(date_col))
-    valid = per_day.withColumn("_until", F.lead(date_col).over(w))
-    inside = F.filter(dates_array(dates), lambda e: (e >= F.col(date_col))
-                      & (F.col("_until").isNull() | (e < F.col("_until"))))
-    return (valid.withColumn(eval_col, F.explode(inside))
-            .drop("_until"))
-
-
-def first_date_per_key(events: DataFrame, keys: Sequence[str], date_col: str,
-                       out: str) -> DataFrame:
-    return events.groupBy(*keys).agg(F.min(date_col).alias(out))
-
-
 def latest_on_or_before(events: DataFrame, entities: DataFrame, keys: Sequence[str],
                         date_col: str, cutoff_col: str, next_col: str | None = None,
                         entity_keys: Sequence[str] = ()) -> DataFrame:

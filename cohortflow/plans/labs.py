@@ -96,10 +96,7 @@ def _ranked_dates(per: DataFrame, rank_col: str) -> DataFrame:
 
 
 def cd4_matrix(tb: Tables) -> DataFrame:
-    """Long form of the CD4 matrix: per nid and visit rank, date, row count, max and severity.
-
-    ``pivot_wide(df, 'visit_rank', value, max_rank)`` turns it into the wide matrix.
-    """
+    """Long form of the CD4 matrix: per nid and visit rank, date, row count, max and severity."""
     r = _cd4(tb).filter(F.col("dataresultado").isNotNull())
     per = r.groupBy("nid", F.col("dataresultado").alias("test_date")).agg(
         F.count(F.lit(1)).alias("results"), F.max("resultado").alias("max_result"),
@@ -118,11 +115,26 @@ def vl_matrix(tb: Tables) -> DataFrame:
                     F.col("max_result").alias("result"), "results"))
 
 
-def pivot_wide(long: DataFrame, rank_col: str, value_col: str, max_rank: int,
-               key: str = "nid") -> DataFrame:
-    """Wide matrix with one column per rank 1..max_rank (values given, so no discovery job)."""
-    return (long.filter(F.col(rank_col) <= max_rank).groupBy(key)
-            .pivot(rank_col, list(range(1, max_rank + 1))).agg(F.max(value_col)))
+def _in_lists(long: DataFrame, **columns: str) -> DataFrame:
+    """One row per nid with a list for each column, in the order of the test dates."""
+    rows = F.sort_array(F.collect_list(F.struct("test_date", *(c for c in columns.values() if c != "test_date")))).alias("_v")
+    return long.groupBy("nid").agg(rows).select("nid", *(F.col(f"_v.{c}").alias(n) for n, c in columns.items()))
+
+
+def cd4_matrix_wide(tb: Tables) -> DataFrame:
+    """Dates, counts and severities of all CD4 visits, one row per nid."""
+    return _in_lists(cd4_matrix(tb), test_dates="test_date", results="max_result", severities="severity")
+
+
+def vl_matrix_wide(tb: Tables) -> DataFrame:
+    """Dates and results of all viral-load tests, one row per nid."""
+    return _in_lists(vl_matrix(tb), test_dates="test_date", results="result")
+
+
+def spread_lists(wide: DataFrame, lists: dict[str, str]) -> DataFrame:
+    """A column per position and list, as many as the longest list needs; ``lists`` maps lists to name stems."""
+    longest = wide.agg(F.max(F.size(next(iter(lists))))).first()[0] or 0
+    return wide.select("nid", *(F.get(c, F.lit(i)).alias(f"{stem}_{i + 1}") for i in range(longest) for c, stem in lists.items()))
 
 
 def vl_history(tb: Tables) -> DataFrame:
@@ -179,21 +191,22 @@ def vl_confirmed_failure(tb: Tables, threshold: float = 1000.0, within_months: i
                         F.col("_r1").alias("first_result"), F.col("max_result").alias("confirm_result"))
 
 
+def latest_viral_load(tb: Tables, as_of) -> DataFrame:
+    """Date ``d`` and result ``r`` of each record's latest viral load in the year up to the date."""
+    e = F.lit(to_date_value(as_of))
+    r = _vl(tb).filter((F.col("dataresultado") > F.add_months(e, -12)) & (F.col("dataresultado") <= e)
+                       & F.col("resultado").isNotNull())
+    return latest_per_key(r.select(*KEY, F.col("dataresultado").alias("d"), F.col("resultado").alias("r")), KEY, ["d", "r"])
+
+
 def vl_coverage_suppression(tb: Tables, as_of="2019-12-21") -> DataFrame:
     """Per facility: active records, those with a viral load in the past year, and suppressed ones."""
     from cohortflow.plans.treatment import tx_curr_status
 
-    e = F.lit(to_date_value(as_of))
     active = tx_curr_status(tb, as_of).filter(F.col("status") == "Active").select(*KEY, "hdd")
-    r = _vl(tb).filter((F.col("dataresultado") > F.add_months(e, -12)) & (F.col("dataresultado") <= e)
-                       & F.col("resultado").isNotNull())
-    last = latest_per_key(r.select(*KEY, F.col("dataresultado").alias("d"),
-                                   F.col("resultado").alias("r")), KEY, ["d", "r"])
-    j = active.join(last, KEY, "left")
-    agg = j.groupBy("hdd").agg(
-        F.count_distinct(*KEY).alias("active"),
-        F.count_distinct(F.when(F.col("d").isNotNull(), F.struct(*KEY))).alias("with_vl"),
-        F.count_distinct(F.when(F.col("r") < 1000, F.struct(*KEY))).alias("suppressed"))
+    agg = active.join(latest_viral_load(tb, as_of), KEY, "left").groupBy("hdd").agg(
+        F.expr("count(nid, accessfilepath)").alias("active"), F.count("d").alias("with_vl"),
+        F.count(F.when(F.col("r") < 1000, 1)).alias("suppressed"))
     return agg.select("hdd", "active", "with_vl", "suppressed",
                       (F.col("with_vl") / F.col("active")).alias("coverage"),
                       F.when(F.col("with_vl") > 0, F.col("suppressed") / F.col("with_vl"))

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.codes import DEATH_CODES, TRANSFER_CODE, code, exit_label
 from cohortflow.functions.dates import as_date, to_date_value
-from cohortflow.operators.events import (dates_array, date_order_key, latest_at_dates, latest_dated,
-                                        latest_per_key)
+from cohortflow.operators.events import date_order_key, dates_array, latest_dated, latest_per_key
 from cohortflow.sources.tables import KEY, Tables
 
 PATIENT_COLS = ["hdd", "sexo", "datanasc", "idade", "meses", "current_age", "codproveniencia",
@@ -69,37 +68,37 @@ def status_inputs(tb: Tables, as_of) -> DataFrame:
     return out.withColumn("S2", F.least("S", "first_pickup"))
 
 
-# Up to this many dates, each date's inputs come from the single-date plan (one
-# hash aggregate per event table and date); beyond it, one interval pass is cheaper.
-STACK_UP_TO = 3
+def _latest_by_date(events: DataFrame, dates: Sequence, date_col: str, next_col: str, *ties: str) -> DataFrame:
+    """Per K, ``_rows``: the latest row up to each date that has new rows since the date before.
 
+    Each event belongs to the first date on or after it, so a task sends at most one row per
+    record and date.
+    """
+    at = F.size(F.filter(dates_array(dates), lambda e: e < F.col(date_col)))
+    cols = [date_col, next_col, *ties]
+    per_date = (events.filter(F.col(date_col) <= F.lit(dates[-1])).withColumn("_at", at)
+                .withColumn("_ord", date_order_key(*cols)).groupBy(*KEY, "_at")
+                .agg(F.min(date_col).alias("_first"), *(F.max_by(c, "_ord").alias(c) for c in cols)))
+    return per_date.groupBy(*KEY).agg(F.collect_list(F.struct("_at", "_first", *cols)).alias("_rows"))
 
-def status_inputs_at_dates(tb: Tables, dates: Sequence) -> DataFrame:
-    """Status inputs of every patient record on each date.
 
-    A few dates reuse the single-date plan per date; many dates scan each event
-    table once and explode validity intervals.
-    """
-    dates = [to_date_value(d) for d in dates]
-    if len(dates) <= STACK_UP_TO:
-        out = status_inputs(tb, dates[0])
-        for d in dates[1:]:
-            out = out.unionByName(status_inputs(tb, d))
-        return out
-    base = _shape(patient_records(tb)).withColumn("eval_date", F.explode(dates_array(dates)))
-    t = tb.t_tarv
-    picks = (latest_at_dates(t, KEY, "datatarv", "dataproxima", dates, tie_col="dias")
-             .select(*KEY, "eval_date", F.col("datatarv").alias("P"),
-                     F.col("dataproxima").alias("NP"), "dias"))
-    first = t.groupBy(*KEY).agg(F.min("datatarv").alias("_first"))
-    cons = (latest_at_dates(tb.t_seguimento, KEY, "dataseguimento", "dataproximaconsulta", dates)
-            .select(*KEY, "eval_date", F.col("dataseguimento").alias("C"),
-                    F.col("dataproximaconsulta").alias("NC")))
-    out = (base.join(picks, [*KEY, "eval_date"], "left")
-           .join(cons, [*KEY, "eval_date"], "left")
-           .join(first, KEY, "left")
-           .withColumn("first_pickup", F.when(F.col("_first") <= F.col("eval_date"), F.col("_first")))
-           .drop("_first"))
+def status_inputs_at_dates(tb: Tables, dates: Sequence) -> DataFrame:
+    """Status inputs of every patient record on each date, from one scan per event table."""
+    dates = sorted({to_date_value(d) for d in dates})
+    picks = _latest_by_date(tb.t_tarv, dates, "datatarv", "dataproxima", "dias").withColumnRenamed("_rows", "_p")
+    cons = _latest_by_date(tb.t_seguimento, dates, "dataseguimento", "dataproximaconsulta").withColumnRenamed("_rows", "_c")
+
+    def up_to_date(rows: str) -> Column:
+        return F.filter(rows, lambda r: r["_at"] <= F.col("_i"))
+
+    out = (_shape(patient_records(tb)).join(picks, KEY, "left").join(cons, KEY, "left")
+           .select("*", F.posexplode(dates_array(dates)).alias("_i", "eval_date"))
+           .withColumns({"_p": up_to_date("_p"), "_c": up_to_date("_c")})
+           .withColumns({"_last_p": F.array_max("_p"), "_last_c": F.array_max("_c"),
+                         "first_pickup": F.array_min(F.col("_p._first"))})
+           .withColumns({"P": F.col("_last_p.datatarv"), "NP": F.col("_last_p.dataproxima"), "dias": F.col("_last_p.dias"),
+                         "C": F.col("_last_c.dataseguimento"), "NC": F.col("_last_c.dataproximaconsulta")})
+           .drop("_i", "_p", "_c", "_last_p", "_last_c"))
     return out.withColumn("S2", F.least("S", "first_pickup"))
 
 

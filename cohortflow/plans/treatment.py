@@ -15,9 +15,11 @@ unknown in the first rule steps, exactly as the indicator definitions require.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.codes import age_band_months, sex
@@ -30,6 +32,11 @@ from cohortflow.sources.tables import KEY, Tables
 COHORT_START = "2012-01-01"
 
 
+def record_count() -> Column:
+    """Number of records: status has one row for each, so nothing needs a distinct count."""
+    return F.expr("count(nid, accessfilepath)")
+
+
 def _tx_curr(inputs: DataFrame, grace: int, step_no_dates: bool = True) -> DataFrame:
     active = st.active_scheduled(grace, start="S2", exit_rule="any")
     return (inputs.withColumn("_active", active)
@@ -51,9 +58,14 @@ def tx_curr_status(tb: Tables, as_of="2019-12-21", grace: int = 28) -> DataFrame
     return _tx_curr_columns(_tx_curr(st.status_inputs(tb, as_of), grace))
 
 
+def tx_curr_inputs_at_dates(tb: Tables, dates: Sequence, grace: int = 28) -> DataFrame:
+    """Status and outcome on several dates, beside the inputs that they follow from."""
+    return _tx_curr(st.status_inputs_at_dates(tb, dates), grace)
+
+
 def tx_curr_status_at_dates(tb: Tables, dates: Sequence, grace: int = 28) -> DataFrame:
     """``tx_curr_status`` on several dates in one pass, with ``eval_date``."""
-    df = _tx_curr(st.status_inputs_at_dates(tb, list(dates)), grace)
+    df = tx_curr_inputs_at_dates(tb, dates, grace)
     return df.select(*KEY, "eval_date", "hdd", F.col("S2").alias("art_start"),
                      F.col("P").alias("last_pickup"), F.col("NP").alias("next_pickup"),
                      F.col("C").alias("last_consultation"), F.col("NC").alias("next_consultation"),
@@ -167,13 +179,13 @@ def tx_curr_by_province(tb: Tables, as_of="2019-12-21") -> DataFrame:
     prov = province_folded(tb)
     return (s.join(prov, ["hdd", "accessfilepath"], "left")
             .groupBy("province", "outcome")
-            .agg(F.count_distinct(*KEY).alias("patients")))
+            .agg(record_count().alias("patients")))
 
 
 def tx_curr_by_facility(tb: Tables, as_of="2019-12-21") -> DataFrame:
     """Patient records per (facility code, outcome) at E, for facility-level indicator reports."""
     return (tx_curr_status(tb, as_of).groupBy("hdd", "outcome")
-            .agg(F.count_distinct(*KEY).alias("patients")))
+            .agg(record_count().alias("patients")))
 
 
 def aging_snapshot(tb: Tables, as_of="2019-12-21", grace: int = 28) -> DataFrame:
@@ -198,7 +210,7 @@ def status_tallies(tb: Tables, as_of="2019-12-21") -> DataFrame:
     """Counts by outcome, sex and age band: distinct records and distinct patient numbers."""
     a = aging_snapshot(tb, as_of)
     return (a.groupBy("outcome", "sex", "age_band")
-            .agg(F.count_distinct(*KEY).alias("patients"),
+            .agg(record_count().alias("patients"),
                  F.count_distinct("nid").alias("distinct_nid")))
 
 
@@ -300,15 +312,16 @@ def activity_matrices(tb: Tables, start="2018-05-21", periods: int = 13) -> Data
         return F.when((m >= 1) & (m <= periods), m)
 
     pats = st.patient_records(tb)
-    ev = [
-        tb.t_tarv.select(*KEY, period_of(F.col("datatarv")).alias("period"),
-                         F.lit("pickup").alias("kind")),
-        tb.t_tarv.select(*KEY, period_of(F.col("dataproxima")).alias("period"),
-                         F.lit("next_pickup").alias("kind")),
-        tb.t_seguimento.select(*KEY, period_of(F.col("dataseguimento")).alias("period"),
-                               F.lit("consultation").alias("kind")),
-    ]
-    events = ev[0].unionByName(ev[1]).unionByName(ev[2]).filter(F.col("period").isNotNull())
+    first, last = F.add_months(base, 1), F.date_sub(F.add_months(base, periods + 1), 1)
+
+    def dated(events, **kinds):
+        """One row for each of a row's dates that lies in a period."""
+        of = F.array(*(F.struct(period_of(F.col(c)).alias("period"), F.lit(k).alias("kind")) for k, c in kinds.items()))
+        near = functools.reduce(operator.or_, (F.col(c).between(first, last) for c in kinds.values()))
+        return events.filter(near).select(*KEY, F.inline(of))
+
+    events = (dated(tb.t_tarv, pickup="datatarv", next_pickup="dataproxima")
+              .unionByName(dated(tb.t_seguimento, consultation="dataseguimento")).filter(F.col("period").isNotNull()))
     flags = (events.groupBy(*KEY, "period").agg(
         *[F.max((F.col("kind") == k).cast("int")).alias(k)
           for k in ("pickup", "next_pickup", "consultation")]))

@@ -20,10 +20,12 @@ def tb(spark, data_dir):
     return Tables(spark, str(data_dir / "sf0.01"))
 
 
-def test_series_equals_single_dates(tb):
-    dates = ["2018-06-21", "2018-12-21", "2019-06-21"]
-    series = treatment.tx_curr_monthly_series(tb, dates)
-    for d in dates:
+@pytest.mark.parametrize("dates", [treatment.SERIES_DATES[:1], treatment.SERIES_DATES[::6], treatment.SERIES_DATES[3:7],
+                                   treatment.SERIES_DATES])
+def test_series_equals_single_dates(tb, dates):
+    series = treatment.tx_curr_monthly_series(tb, dates).cache()
+    assert series.select("eval_date").distinct().count() == len(dates)
+    for d in dates[:: max(1, len(dates) // 4)]:
         one = treatment.tx_curr_scheduled_30(tb, d)
         got = series.filter(F.col("eval_date") == F.lit(dt.date.fromisoformat(d))).drop("eval_date")
         assert rows_of(got) == rows_of(one), d
