@@ -2,8 +2,9 @@
 
 Vectors are rotated so that the signs of their coordinates lose as little as possible; the
 rotation is learned by turning the sample's codes and the rotation into each other's best fit.
-Several rotations from different starts give enough balanced bits for ``TABLES`` tables, each
-keyed by its own stretch of the code.  Vectors that share a stretch are compared by their
+Several rotations from different starts give enough balanced bits for all tables, each keyed by
+its own stretch of the code.  Longer keys, as large inputs need, match less often, so tables
+are added, and in the end keys shortened, until enough pairs at the least cosine share a key.  Vectors that share a stretch are compared by their
 original values in double precision.
 
 A pair counts in the first table where it meets, so links are counted without listing them,
@@ -27,31 +28,70 @@ from cohortflow.session import stage_table
 
 #: Vectors that the rotations are learned from, if there are more, chosen by a hash of their id.
 SAMPLE = 20_000
-TABLES = 12
+#: Tables at least and at most.  Where the most don't find enough pairs, keys are shortened.
+TABLES, MOST_TABLES = 12, 48
+#: Share of the pairs at the least cosine that must meet in a table.
+FOUND = 0.97
 ROWS_AT_ONCE = 256
 
 
-def learn_rotations(sample: np.ndarray, bits: int, rounds: int = 40, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
-    """(mean, matrix): the signs of (unit vector - mean) @ matrix are ``bits`` code bits."""
+def learn_rotations(sample: np.ndarray, bits: int, learned: int, rounds: int = 40, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """(mean, matrix): the signs of (unit vector - mean) @ matrix are ``bits`` code bits.
+
+    Bits after the first ``learned`` come from random rotations: in few dimensions learned ones resemble each other.
+    """
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     mean = unit.mean(axis=0)
     _, _, axes = np.linalg.svd((unit - mean).T @ (unit - mean))
     rng, made, d = np.random.default_rng(seed), [], unit.shape[1]
     flat = (unit - mean) @ axes.T
-    while sum(m.shape[1] for m in made) < bits:
+    while len(made) * d < bits:
         turn, _ = np.linalg.qr(rng.normal(size=(d, d)))
-        for _ in range(rounds):
+        for _ in range(rounds if len(made) * d < learned else 0):
             u, _, v = np.linalg.svd(flat.T @ np.where(flat @ turn > 0, 1.0, -1.0))
             turn = u @ v
         made.append(axes.T @ turn)
     return mean, np.concatenate(made, axis=1)[:, :bits]
 
 
-def table_keys(vectors: np.ndarray, mean: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """One row of ``TABLES`` keys for each vector."""
+def table_keys(vectors: np.ndarray, mean: np.ndarray, matrix: np.ndarray, bits: int) -> np.ndarray:
+    """One row of keys for each vector, a key of ``bits`` bits for each table."""
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    on = ((unit - mean) @ matrix > 0).reshape(len(vectors), TABLES, -1)
-    return on @ (1 << np.arange(on.shape[2], dtype=np.int64))
+    on = ((unit - mean) @ matrix > 0).reshape(len(vectors), -1, bits)
+    return on @ (1 << np.arange(bits, dtype=np.int64))
+
+
+def key_bits(vectors: int) -> int:
+    """Bits of a table's key: about 16 vectors share one, within bounds."""
+    return min(24, max(8, math.ceil(math.log2(vectors + 1)) - 4))
+
+
+def partners(vectors: np.ndarray, cosine: float, seed: int = 6) -> np.ndarray:
+    """For each vector another one at the given cosine, in a random direction."""
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    aside = np.random.default_rng(seed).normal(size=unit.shape)
+    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    return cosine * unit + math.sqrt(max(0.0, 1 - cosine ** 2)) * aside
+
+
+def learn_tables(sample: np.ndarray, bits: int, least: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """(mean, matrix, bits of a key) of tables in which enough pairs at cosine ``least`` meet.
+
+    Every fifth vector is kept from the learning to measure that, unless there are only a few.
+    """
+    held = np.arange(len(sample)) % 5 == 0
+    some, rest = (sample[held], sample[~held]) if len(sample) > 100 else (sample, sample)
+    near, tables = partners(some, least), TABLES
+    while True:
+        mean, matrix = learn_rotations(rest, tables * bits, TABLES * bits)
+        met = table_keys(some, mean, matrix, bits) == table_keys(near, mean, matrix, bits)
+        if met.any(axis=1).mean() >= FOUND or bits == 1:
+            return mean, matrix, bits
+        if tables < MOST_TABLES:
+            tables = min(MOST_TABLES, tables * 3 // 2)
+        else:
+            bits -= 1
 
 
 def count_and_connect(ids: np.ndarray, vectors: np.ndarray, copies: np.ndarray, keys: np.ndarray, table: int,
@@ -88,7 +128,7 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str
     ``component_id`` is the least id that can be reached over links, and ``kept`` marks that
     row.  Vectors that are NULL, zero, of an unusual length or hold a NULL or non-finite value
     have no links.  Other columns are not read, and an empty table gives an empty result.
-    The tables' keys grow with the logarithm of the number of rows.
+    The tables' keys grow with the logarithm of the number of rows, and the number of tables with the keys.
     """
     kind = rows.schema[vector].dataType.simpleString()
     # adding 0.0 turns -0.0 into 0.0, so equal vectors are equal as groups
@@ -100,20 +140,20 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str
         return base.select(F.col("_id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("_id").alias("component_id"), F.lit(True).alias("kept"))
     base = base.withColumn("_v", F.when(F.size("_v") == usual["d"], F.col("_v")))
     each = stage_table(base.filter("_v is not null").groupBy("_v").agg(F.min("_id").alias("_first"), F.count("*").alias("_copies")), "distinct-vectors")
-    bits = min(24, max(8, math.ceil(math.log2(usual["count"] + 1)) - 4))
     learned = np.array(seeded_sample(each, "_first", sample).select("_v").toPandas()["_v"].tolist() or each.select("_v").first())
-    mean, matrix = learn_rotations(learned.astype(float).reshape(-1, usual["d"]), TABLES * bits)
+    mean, matrix, bits = learn_tables(learned.astype(float).reshape(-1, usual["d"]), key_bits(usual["count"]), least)
+    tables = matrix.shape[1] // bits
 
     def into_tables(batches):
         for b in batches:
-            keys = table_keys(np.stack(b["_v"]).astype(float), mean, matrix)
-            for t in range(TABLES):
-                yield pd.DataFrame({"_key": keys[:, t] * TABLES + t, "_first": b["_first"], "_copies": b["_copies"], "_v": b["_v"]})
+            keys = table_keys(np.stack(b["_v"]).astype(float), mean, matrix, bits)
+            for t in range(tables):
+                yield pd.DataFrame({"_key": keys[:, t] * tables + t, "_first": b["_first"], "_copies": b["_copies"], "_v": b["_v"]})
 
     def compare(block, part, same):
         v = np.stack(block["_v"]).astype(float)
-        return count_and_connect(block["_first"].to_numpy(), v, block["_copies"].to_numpy(), table_keys(v, mean, matrix),
-                                 int(block["_key"].iat[0] % TABLES), part, same, least)
+        return count_and_connect(block["_first"].to_numpy(), v, block["_copies"].to_numpy(), table_keys(v, mean, matrix, bits),
+                                 int(block["_key"].iat[0] % tables), part, same, least)
 
     placed = each.mapInPandas(into_tables, f"_key long, _first long, _copies long, _v {kind}")
     found = stage_table(compare_in_buckets(placed, "_key", "_first", compare, "a long, b long, n long"), "vector-links")

@@ -1,6 +1,7 @@
 """Links and groups of vectors against a comparison of all pairs."""
 
 import numpy as np
+import pytest
 
 from cohortflow.llm import binary_codes
 
@@ -28,3 +29,13 @@ def test_links_match_all_pairs(spark):
 
 def test_empty_table(spark):
     assert binary_codes.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("vectors", [300, 50_000, 3_000_000, 1_000_000_000])
+@pytest.mark.parametrize("size", [2, 64])
+def test_pairs_at_the_least_cosine_share_a_key_in_tables_of_any_size(vectors, size):
+    x = np.random.default_rng(8).normal(size=(6000, size))
+    mean, matrix, bits = binary_codes.learn_tables(x[:3000], binary_codes.key_bits(vectors), 0.95)
+    rest = x[3000:]
+    keys, near = (binary_codes.table_keys(v, mean, matrix, bits) for v in (rest, binary_codes.partners(rest, 0.95, seed=1)))
+    assert (keys == near).any(axis=1).mean() > 0.95
