@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card and phone numbers that meet a strict patter
 are always found.  Wide generators also propose overlapping spans in other spellings, such as
 ``name (at) host (dot) org`` or phone numbers without a plus sign.  For each kind, gradient
 boosted trees weigh a candidate's format and the words around it.  They learn from a bounded
-sample of texts in which the certain spans are the positive examples.  A threshold calibrated
+sample of texts in which the certain spans, written in other ways, are the positive examples.  A threshold calibrated
 on held-out texts decides which candidates join the result, overlaps going to the likelier one.
 """
 
@@ -86,6 +86,40 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def rewritten(kind: str, span: str) -> list[str]:
+    """Other spellings of a certain span that no strict pattern accepts; IP addresses have none."""
+    if kind == "email":
+        name, host = span.split("@")
+        return [name + at + host.replace(".", dot) for at, dot in ((" (at) ", " (dot) "), ("(at)", "."), ("[at]", "[dot]"), (" [at] ", "."), (" @ ", " . "))]
+    groups = re.findall("[0-9]+", span)
+    if kind == "phone":
+        return [span[1:], "00" + span[1:], *(sep.join(groups) for sep in " -./")]
+    return [sep.join(re.findall("[0-9]{1,4}", "".join(groups))) for sep in "./"] if kind == "card" else []
+
+
+def examples(text: str) -> list[tuple[list[float], str]]:
+    """(description, kind) of the spans in a text that the trees can learn from.
+
+    Each certain span is put into its place in another spelling.  Candidates beside the certain
+    spans have the kind "", or "?" and a kind if they may well be of it: those with a spelled-out
+    at sign, and numbers as long as a phone number near a word that announces one.
+    """
+    sure, out = certain_spans(text), []
+    for k, a, b in sure:
+        if forms := rewritten(k, text[a:b]):
+            form, before = forms[a % len(forms)], text[max(0, a - 24): a]
+            changed, span = before + form + text[b: b + 12], (len(before), len(before) + len(form))
+            if span in candidates(changed):
+                out.append((describe(changed, *span), k))
+    for a, b in candidates(text):
+        if all(y <= a or x >= b for _, x, y in sure):
+            near = (text[max(0, a - 24): a] + " " + text[b: b + 12]).lower()
+            spelled = "at)" in text[a:b] or "at]" in text[a:b]
+            called = 8 <= sum(c.isdigit() for c in text[a:b]) <= 15 and _CUES[KINDS.index("phone")].search(near)
+            out.append((describe(text, a, b), "?email" if spelled else "?phone" if called else ""))
+    return out
+
+
 def describe(text: str, start: int, end: int) -> list[float]:
     """Format and context of a candidate as numbers; the strict checks themselves are left out."""
     s, before, after = text[start:end], text[max(0, start - 24): start].lower(), text[end: end + 12].lower()
@@ -120,27 +154,26 @@ class Detector:
 
 def fit_detector(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sample: int = SAMPLE) -> Detector:
     """Fit the trees on a sample of texts; a kind that never occurs in it gets no additions."""
-    def examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def learn_from(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for t in batch["_text"]:
-                sure = {(a, b): k for k, a, b in certain_spans(t or "")}
-                rows += [(describe(t, *c), sure.get(c, "")) for c in sorted({*candidates(t or ""), *sure})]
-            yield pd.DataFrame(rows, columns=["x", "kind"])
+            yield pd.DataFrame([e for t in batch["_text"] for e in examples(t or "")], columns=["x", "kind"])
 
     some = seeded_sample(docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")), "_id", sample)
-    data = some.select("_text").mapInPandas(examples, "x array<double>, kind string").toPandas()
+    data = some.select("_text").mapInPandas(learn_from, "x array<double>, kind string").toPandas()
     data = data.assign(key=data["x"].map(tuple)).sort_values(["key", "kind"])
-    x = np.array(data["x"].tolist(), float).reshape(len(data), len(describe(" 0", 1, 2)))
-    held, models, thresholds = np.arange(len(data)) % 4 == 0, {}, {}
+    all_x = np.array(data["x"].tolist(), float).reshape(len(data), len(describe(" 0", 1, 2)))
+    models, thresholds = {}, {}
     for k in KINDS:
-        y = (data["kind"] == k).to_numpy(float)
+        clear = (data["kind"] != "?" + k).to_numpy()
+        x, y = all_x[clear], (data["kind"][clear] == k).to_numpy(float)
+        held = np.arange(len(y)) % 4 == 0
         p = fit_boosted(x[~held], y[~held]).probability(x[held]) if len(y) else np.zeros(0)
         order = np.argsort(-p, kind="stable")
         right = np.cumsum(y[held][order]) / np.arange(1, len(order) + 1)
         last = np.append(p[order][1:] != p[order][:-1], True)[: len(order)]
         good = np.flatnonzero(last & (right >= PRECISION))
-        thresholds[k] = max(0.5, float(p[order][good[-1]])) if good.size else 2.0
+        # halfway to the next held-out candidate, as all thresholds between the two are as precise
+        thresholds[k] = max(0.5, float(np.append(p[order], 0.0)[good[-1]: good[-1] + 2].mean())) if good.size else 2.0
         models[k] = fit_boosted(x, y)
     return Detector(models, thresholds)
 

@@ -61,3 +61,17 @@ def test_all_rows_and_added_spans(spark):
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pii.find_personal_data(docs, pii.fit_detector(docs)).count() == 0
+
+
+def test_other_spellings_are_found_in_new_texts(spark):
+    # all names, addresses and numbers are made up
+    rnd = random.Random(6)
+    number = lambda: f"{rnd.randrange(200, 999)}-555-{rnd.randrange(1000, 9999)}"
+    learn = [f"please call +1-{number()} or mail jo.{rnd.randrange(999)}@mail.example.org today, order {rnd.randrange(10**9, 10**10)} is ready"
+             for _ in range(600)] + [f"please mail jo{i} (at) example (dot) org or call {number()}" for i in range(300)]
+    detector = pii.fit_detector(spark.createDataFrame(list(enumerate(learn)), "doc_id long, text string"))
+    for _ in range(50):
+        mail, phone, order = f"ann{rnd.randrange(99)} (at) post (dot) example (dot) com", f"1 {number()}", str(rnd.randrange(10**9, 10**10))
+        text = f"please call {phone} or mail {mail} today, order {order} is ready"
+        sure, more = detector.spans(text)
+        assert not sure and {(k, text[a:b]) for k, a, b in more} == {("phone", phone), ("email", mail)}
