@@ -4,14 +4,22 @@ from __future__ import annotations
 
 import os
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import binary_codes, decontamination, language, mixing, pii, simhash, token_files, toxicity
+from cohortflow.llm import (binary_codes, decontamination, divergence, language, middle, mixing, pii, simhash,
+                            token_files, toxicity)
 from cohortflow.session import checkpoint_root
 
 END_OF_DOCUMENT = 2
+SQL_DIR = Path(__file__).parent / "sql"
+
+
+def reference_sql(name: str) -> str:
+    """The SQL (DuckDB dialect) that states what a job returns, used to test it."""
+    return (SQL_DIR / f"{name}.sql").read_text()
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +93,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of near-duplicates among all embeddings."""
     return binary_codes.near_duplicate_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms each uses most of its own."""
+    return divergence.audit_sources(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def middle_last(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of every document with its middle moved to the end, and of the text restored from that."""
+    docs = middle.with_middle_last(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+    restored = middle.original_text(F.col("_fim.output"), F.col("_fim.form"))
+    return docs.select("doc_id", "_fim.n", "_fim.form", "_fim.prefix_chars", "_fim.middle_chars",
+                       F.sha2("_fim.output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
