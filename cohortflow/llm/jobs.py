@@ -9,8 +9,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm import (binary_codes, decontamination, divergence, language, middle, mixing, pii, simhash,
-                            token_files, toxicity)
+from cohortflow.llm import (binary_codes, decontamination, divergence, language, line_dedup, middle, mixing, pii,
+                            simhash, token_files, toxicity)
 from cohortflow.session import checkpoint_root
 
 END_OF_DOCUMENT = 2
@@ -95,6 +95,14 @@ def duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     return binary_codes.near_duplicate_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
 
 
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document, how many were dropped as repeated elsewhere, and a checksum of the rest."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs).select(
+        "doc_id", F.col("_lines.n").alias("n_lines"), F.col("_lines.dropped").alias("n_dropped"),
+        F.sha2("_lines.text", 256).alias("kept_sha256"))
+
+
 def source_divergence(spark: SparkSession, root: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the terms each uses most of its own."""
     return divergence.audit_sources(spark.read.parquet(f"{root}/documents.parquet"))
