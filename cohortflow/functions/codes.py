@@ -118,10 +118,6 @@ def age_group(age: Column) -> Column:
     return F.when(age < 15, "Peds").otherwise("Adults")
 
 
-def age_years(birth, as_of) -> Column:
-    return years_between_boundaries(birth, as_of)
-
-
 def time_on_art_band(start, as_of) -> Column:
     """Band on boundary years on ART: '<1', '1-2', '3-4', '>5'; exactly five years falls in no band."""
     y = years_between_boundaries(start, as_of)

@@ -71,16 +71,6 @@ def shift(d, unit: str, n: int) -> Column:
     raise ValueError(unit)
 
 
-def later_of(*cols: Column) -> Column:
-    """Greatest non-NULL value; NULL only when all are NULL."""
-    return F.greatest(*cols)
-
-
-def earlier_of(*cols: Column) -> Column:
-    """Least non-NULL value; NULL only when all are NULL."""
-    return F.least(*cols)
-
-
 def format_us(d) -> Column:
     """Text in the ``MM/dd/yyyy`` style used by the summary exports."""
     return F.date_format(as_date(d), "MM/dd/yyyy")

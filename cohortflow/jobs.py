@@ -369,9 +369,9 @@ def run_enrolment_reports(spark, extract_paths: Sequence[str], root, out):
     enrolled = enrolment.enrolled_multimonth(extract, tb)
     sinks.sink_table(enrolled, f"{out}/enrolled")
     by_fac = enrolment.enrolled_by_facility(spark.read.parquet(f"{out}/enrolled"))
-    sinks.sink_report(by_fac, f"{out}/enrolled_by_facility_csv")
+    sinks.sink_report(by_fac, f"{out}/enrolled_by_facility_csv", ["facility"])
     elig = dispensing.eligible_3mdd_by_facility(tb, "2019-09-21", folded)
-    sinks.sink_report(enrolment.eligible_vs_enrolled(elig, by_fac), f"{out}/eligible_vs_enrolled_csv")
+    sinks.sink_report(enrolment.eligible_vs_enrolled(elig, by_fac), f"{out}/eligible_vs_enrolled_csv", ["facility"])
 
 
 # ---------------------------------------------------------- programme extracts
@@ -466,11 +466,11 @@ def run_load_snapshot(spark, root, out, snapshot_date="2020-03-20"):
 # ---------------------------------------------------------------- streaming
 
 def overdue_pickup_stream(spark, root):
-    return streams.overdue_pickups(spark, root, _folder(spark, "overdue_pickups", root), "2019-12-21")
+    return streams.overdue_pickups(spark, root, _folder(spark, "overdue_pickups", root), "2019-12-21", streams.SNAPSHOT)
 
 
 def daily_dispensing_stream(spark, root):
-    return streams.daily_dispensing(spark, root, _folder(spark, "daily_dispensing", root))
+    return streams.daily_dispensing(spark, root, _folder(spark, "daily_dispensing", root), streams.SNAPSHOT)
 
 
 # -------------------------------------------------------- programme reports
@@ -508,7 +508,12 @@ def write_quarterly_programme_report(spark, root, out):
     sinks.sink_table(quarterly_programme_report(spark, root), f"{out}/table")
     report = spark.read.parquet(f"{out}/table")
     programme.check_equal_totals(report)
-    sinks.sink_report(report, f"{out}/report")
+    sinks.sink_report(report, f"{out}/report", ["level", *programme.AREAS])
+
+
+def write_patient_summary_report(spark, root, out):
+    """Export the patient summary as delimited text, by patient number, with month/day/year dates."""
+    sinks.sink_report(patient_summary(spark, root), out, ["nid", "accessfilepath"], us_dates=True)
 
 
 def cd4_matrix_wide(spark, root):

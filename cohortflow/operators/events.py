@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -98,6 +98,26 @@ def top_k_per_key(events: DataFrame, keys: Sequence[str], order: Sequence[Column
     return events.withColumn(rank_col, fn.over(w)).filter(F.col(rank_col) <= k)
 
 
+def line_up(events: DataFrame, moments: DataFrame, keys: Sequence[str], event_date: str, moment_date: str,
+            later: bool = False) -> tuple[DataFrame, WindowSpec]:
+    """Events and moments of each key in one sequence by date, for carrying values from one to the other.
+
+    Each row holds its columns as ``_event`` or ``_moment``, the other being NULL.  The window
+    covers a moment's row and the events on or before its date, or, with ``later``, those after
+    it.  A running aggregate over it answers every moment in one sorted pass: work grows with
+    the number of rows, where a join would pair each moment with every event of its key.
+    Rows without a date come first.
+    """
+    def side(df: DataFrame, name: str, date: str, turn: int) -> DataFrame:
+        return df.select(*keys, F.struct(*df.columns).alias(name), F.col(date).alias("_date"), F.lit(turn).alias("_turn"))
+
+    rows = side(events, "_event", event_date, int(later)).unionByName(
+        side(moments, "_moment", moment_date, int(not later)), allowMissingColumns=True)
+    order = ([F.col("_date").desc(), F.col("_turn"), F.col("_event").desc()] if later
+             else [F.col("_date"), F.col("_turn"), F.col("_event")])
+    return rows, Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+
 def dates_array(dates: Sequence) -> Column:
     return F.array(*[F.lit(_dt.date.fromisoformat(d) if isinstance(d, str) else d) for d in dates])
 

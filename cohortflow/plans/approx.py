@@ -19,7 +19,7 @@ from cohortflow.sources.tables import KEY, Tables
 
 
 def approx_distinct_patients_by_province(tb: Tables, year: int = 2019,
-                                         rsd: float = 0.02) -> DataFrame:
+                                         rsd: float = 0.01) -> DataFrame:
     """Approximate distinct nids with a pickup in the year, per folded province."""
     lo, hi = to_date_value(f"{year}-01-01"), to_date_value(f"{year}-12-31")
     ks = tb.t_tarv.filter(F.col("datatarv").between(lo, hi)).select(*KEY).distinct()

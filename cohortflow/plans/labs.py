@@ -6,8 +6,8 @@ Exam and parameter codes compare ignoring case and surrounding blanks.
 
 Per-patient selections are partial aggregates over structs; ranked histories
 first collapse to one row per (nid, date) so a window only ever sees distinct
-test dates.  The distribution summary finds exact order statistics from a
-running count over distinct values instead of sorting every result in one task.
+test dates.  The distribution summary finds exact order statistics by counting
+distinct values instead of sorting every result in one task.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.codes import cd4_severity, code, vl_suppression
 from cohortflow.functions.dates import days_between, months_between_boundaries, to_date_value
 from cohortflow.operators.events import earliest_per_key, latest_per_key, top_k_per_key
+from cohortflow.session import stage_table
 from cohortflow.sources.tables import KEY, Tables
 
 VIRAL_LOAD = "CARGA VIRAL"
@@ -148,14 +149,18 @@ def vl_history(tb: Tables) -> DataFrame:
                     vl_suppression(F.col("result"), "NOT FAILED", "FAILED").alias("label"))
 
 
-def tx_pvls(tb: Tables, run_date=RUN_DATE, months_on_art: int = 3) -> DataFrame:
+def tx_pvls(tb: Tables, run_date=RUN_DATE, months_on_art: int = 3, cutoff_first: bool = False) -> DataFrame:
     """Latest viral load per nid, kept when dated in the past year with enough months on ART.
 
-    The latest result of any date is chosen before the date window is applied.
+    The latest result of any date is chosen before the date window is applied, so a result
+    entered after ``run_date`` hides earlier ones.  With ``cutoff_first``, later results are
+    left out first, which lets an old run date be reported again.
     """
     rd = F.lit(to_date_value(run_date))
     r = _vl(tb).filter(F.col("dataresultado").isNotNull()).select(
         "nid", F.col("dataresultado").alias("d"), F.col("resultado").alias("r"))
+    if cutoff_first:
+        r = r.filter(F.col("d") <= rd)
     last = latest_per_key(r, ["nid"], ["d", "r"])
     out = last.join(start_per_nid(tb), "nid", "left").withColumn(
         "months_on_art", months_between_boundaries(F.col("art_start"), rd))
@@ -216,71 +221,58 @@ def vl_coverage_suppression(tb: Tables, as_of="2019-12-21") -> DataFrame:
 PERCENTILES = [1, 5, 10, 25, 50, 75, 90, 95, 99]
 
 
-def running_counts(counts: DataFrame, group: str, value: str, count: str) -> DataFrame:
-    """Rank interval [lo, hi] of each distinct value within its group, computed in a distributed way.
+#: Slices of values for each factor of e: neighbouring slices differ by less than half a percent.
+SLICES = 256
 
-    The (group, value) counts are range-partitioned so each task holds a
-    contiguous slice; each slice gets its running count locally, plus an
-    offset equal to the counts of the same group in earlier slices.  The
-    offsets come from a table with one row per (slice, group), so no group is
-    ever ordered in a single task.
-    """
-    sliced = counts.repartitionByRange(group, value).withColumn("_slice", F.spark_partition_id())
-    totals = sliced.groupBy("_slice", group).agg(F.sum(count).alias("_t"))
-    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0))).drop("_t")
-    local = Window.partitionBy("_slice", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return (sliced.withColumn("_run", F.sum(count).over(local))
-            .join(offsets, ["_slice", group])
-            .withColumn("hi", F.col("_run") + F.col("_off"))
-            .withColumn("lo", F.col("hi") - F.col(count) + 1)
-            .drop("_slice", "_run", "_off"))
+
+def _slice_of(x: Column) -> Column:
+    """A number that never falls as ``x`` grows, equal for values that are close together."""
+    return (F.signum(x) * F.floor(F.log1p(F.abs(x)) * SLICES)).cast("int")
 
 
 def summarize_detail(values: DataFrame, group: str, value: str) -> DataFrame:
     """Count, mean, SD, variance, skewness, kurtosis, nine percentiles and four extremes per group.
 
-    Moments are built-in partial aggregates.  Percentile p of sorted x1..xn uses
-    h = n*p/100: the mean of x_h and x_h+1 when h is whole, else x_ceil(h).  All
-    percentiles and extremes are order statistics, found by matching target
-    ranks against a running count over the distinct values of each group.
+    Percentile p of sorted x1..xn uses h = n*p/100: the mean of x_h and x_h+1 when h is whole,
+    else x_ceil(h).  Percentiles and extremes are exact ranks.  The input is read once, to count
+    each group's distinct values; these are written to the shared checkpoint folder and serve
+    all that follows.  Values fall into slices that depend on nothing but the value, so the
+    counts of a group's slices, whose number is bounded, tell which slice holds a rank, and only
+    those slices are put in order.  Rows without group or value are left out.
     """
-    v = values.select(F.col(group).alias("g"), F.col(value).alias("x")).filter(F.col("x").isNotNull())
-    moments = v.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"),
-        F.var_samp("x").alias("variance"), F.skewness("x").alias("skewness"),
-        (F.kurtosis("x") + F.lit(3.0)).alias("kurtosis"))
-    ranged = running_counts(v.groupBy("g", "x").agg(F.count(F.lit(1)).alias("c")), "g", "x", "c") \
-        .join(moments.select("g", "n"), "g")
-    n = F.col("n")
-    targets = []
+    counts = stage_table(values.select(F.col(group).alias("g"), F.col(value).cast("double").alias("x")).dropna()
+                         .groupBy("g", "x").agg(F.count("*").alias("c")).withColumn("s", _slice_of(F.col("x"))), "value-counts")
+    means = counts.groupBy("g").agg(F.sum("c").alias("n"), (F.sum(F.col("c") * F.col("x")) / F.sum("c")).alias("mean"))
+    off = F.col("x") - F.col("mean")
+    n, m2, m3, m4 = (F.col(c) for c in ("n", "m2", "m3", "m4"))
+    moments = (counts.join(means, "g").groupBy("g", "n", "mean").agg(*(F.sum(F.col("c") * off ** k).alias(f"m{k}") for k in (2, 3, 4)))
+               .select("g", "n", "mean", F.try_divide(m2, n - 1).alias("variance"),
+                       F.try_divide(m3 / n, (m2 / n) ** 1.5).alias("skewness"), F.try_divide(m4 / n, (m2 / n) ** 2).alias("kurtosis")))
+
+    ranks = {}
     for p in PERCENTILES:
-        h = n * p / 100.0
-        whole = F.floor(h) == h
-        targets.append(F.struct(F.lit(f"p{p}a").alias("t"),
-                                F.when(whole, F.floor(h)).otherwise(F.ceil(h)).cast("long").alias("k")))
-        targets.append(F.struct(F.lit(f"p{p}b").alias("t"),
-                                F.when(whole, F.floor(h) + 1).otherwise(F.ceil(h)).cast("long").alias("k")))
+        whole = F.col("n") * p % 100 == 0
+        below = F.floor(F.col("n") * p / 100)
+        ranks[f"p{p}a"], ranks[f"p{p}b"] = F.when(whole, below).otherwise(below + 1), below + 1
     for i in range(1, 5):
-        targets.append(F.struct(F.lit(f"smallest_{i}").alias("t"), F.lit(i).cast("long").alias("k")))
-        targets.append(F.struct(F.lit(f"largest_{i}").alias("t"), (n - i + 1).cast("long").alias("k")))
-    hits = (ranged.select("g", "x", "lo", "hi", F.explode(F.filter(
-        F.array(*targets), lambda s: (s["k"] >= F.col("lo")) & (s["k"] <= F.col("hi"))
-        & (s["k"] >= 1) & (s["k"] <= F.col("n")))).alias("s"))
-            .select("g", F.col("s.t").alias("t"), "x"))
-    names = [f"p{p}{s}" for p in PERCENTILES for s in "ab"] + \
-        [f"{e}_{i}" for e in ("smallest", "largest") for i in range(1, 5)]
-    wide = hits.groupBy("g").pivot("t", names).agg(F.first("x"))
-    top = ranged.groupBy("g").agg(F.max("hi").alias("_top"))
-    out = moments.join(wide, "g", "left").join(top, "g", "left")
-    checked_n = F.when(F.col("_top") != F.col("n"),
-                       F.raise_error(F.lit("rank intervals do not cover the group")).cast("long")
-                       ).otherwise(F.col("n"))
-    cols = [F.col("g").alias(group), checked_n.alias("n"), "mean", "sd", "variance", "skewness", "kurtosis"]
-    cols += [((F.col(f"p{p}a") + F.col(f"p{p}b")) / 2.0).alias(f"p{p}") for p in PERCENTILES]
-    cols += [F.col(f"smallest_{i}").cast("double").alias(f"smallest_{i}") for i in range(1, 5)]
-    cols += [F.col(f"largest_{i}").cast("double").alias(f"largest_{i}") for i in range(1, 5)]
-    return out.select(*cols)
+        ranks[f"smallest_{i}"], ranks[f"largest_{i}"] = F.lit(i), F.col("n") - i + 1
+    wanted = F.array(*(F.struct(F.lit(t).alias("t"), k.cast("long").alias("k")) for t, k in ranks.items()))
+
+    def within(ranks: Column, before: Column, held: Column) -> Column:
+        return F.filter(ranks, lambda r: (r["k"] > before) & (r["k"] <= before + held))
+
+    earlier = Window.partitionBy("g").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (counts.groupBy("g", "s").agg(F.sum("c").alias("held"))
+              .withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0))).join(means.select("g", "n"), "g")
+              .select("g", "s", "before", within(wanted, F.col("before"), F.col("held")).alias("ranks")).filter(F.size("ranks") > 0))
+    lower = Window.partitionBy("g", "s").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    hits = (counts.join(slices, ["g", "s"]).withColumn("before", F.col("before") + F.coalesce(F.sum("c").over(lower), F.lit(0)))
+            .select("g", "x", F.explode(within(F.col("ranks"), F.col("before"), F.col("c"))).alias("r")))
+    found = hits.groupBy("g").agg(*(F.max(F.when(F.col("r.t") == t, F.col("x"))).alias(t) for t in ranks))
+    return moments.join(found, "g").select(
+        F.col("g").alias(group), "n", "mean", F.sqrt("variance").alias("sd"), "variance", "skewness", "kurtosis",
+        *(((F.col(f"p{p}a") + F.col(f"p{p}b")) / 2.0).alias(f"p{p}") for p in PERCENTILES),
+        *(f"{end}_{i}" for end in ("smallest", "largest") for i in range(1, 5)))
 
 
 def summarize_vl_by_year(tb: Tables) -> DataFrame:

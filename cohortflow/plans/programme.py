@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.codes import code, dispensing_class, exit_label, folded
 from cohortflow.functions.dates import days_between, to_date_value, years_between_boundaries
+from cohortflow.operators.events import line_up
 from cohortflow.plans import labs, treatment
 from cohortflow.plans import status as st
 from cohortflow.plans.facilities import facility_attribute
@@ -102,8 +103,9 @@ def time_to_treatment(tb: Tables, since="2015-10-01") -> DataFrame:
 def ltfu_found_elsewhere(tb: Tables, as_of="2019-12-21") -> DataFrame:
     """Records lost to follow-up, with the first later visit of the same person at another facility.
 
-    A person is one number, birth date and sex; visits are reduced to one row per person,
-    facility and day before they meet the lost records.
+    A person is one number, birth date and sex.  Visits, one per person, facility and day, and
+    lost records are lined up from the latest date back.  Each visit carries the next one at
+    another facility, which serves a record whose next visit was at its own.
     """
     e = F.lit(to_date_value(as_of))
     who = ["nid", "datanasc", "_sex"]
@@ -113,13 +115,16 @@ def ltfu_found_elsewhere(tb: Tables, as_of="2019-12-21") -> DataFrame:
             .join(people.drop("hdd"), KEY, "left"))
     dates = (tb.t_tarv.select(*KEY, F.col("datatarv").alias("found_date"))
              .unionByName(tb.t_seguimento.select(*KEY, F.col("dataseguimento").alias("found_date"))).filter(F.col("found_date") <= e))
-    seen = dates.join(people, KEY).select(*who, F.col("hdd").alias("found_hdd"), "found_date").distinct()
-    first = (lost.join(seen, who).filter((F.col("found_hdd") != F.col("hdd"))
-                                         & F.coalesce(F.col("found_date") > F.col("last_seen"), F.lit(True)))
-             .groupBy(*KEY).agg(F.min(F.struct("found_date", "found_hdd")).alias("_f")))
-    return (lost.join(first, KEY, "left")
-            .select(*KEY, "hdd", "last_seen", F.col("_f.found_date").alias("found_date"), F.col("_f.found_hdd").alias("found_hdd"),
-                    F.when(F.col("_f").isNotNull(), "Transferred Out").otherwise("LTFU").alias("corrected_outcome")))
+    seen = (dates.join(people, KEY).select(*who, "found_date", F.col("hdd").alias("found_hdd")).distinct()
+            .dropna(subset=[*who, "found_hdd"]))
+    lined, later = line_up(seen, lost.select(*who, "accessfilepath", "hdd", "last_seen"), who, "found_date", "last_seen", later=True)
+    following, own = F.col("_next.found_hdd"), F.col("_moment.hdd")
+    found = (lined.withColumn("_next", F.last("_event", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("_other", F.last(F.when(following != F.col("_event.found_hdd"), F.col("_next")), ignorenulls=True).over(later))
+             .filter(F.col("_moment").isNotNull())
+             .withColumn("_f", F.when(following != own, F.col("_next")).when(following == own, F.col("_other"))))
+    return found.select("_moment.nid", "_moment.accessfilepath", "_moment.hdd", "_moment.last_seen", "_f.found_date", "_f.found_hdd",
+                        F.when(F.col("_f").isNotNull(), "Transferred Out").otherwise("LTFU").alias("corrected_outcome"))
 
 
 def quarterly_programme_report(tb: Tables, start=QUARTER_ENDS[0], end=QUARTER_ENDS[1]) -> DataFrame:

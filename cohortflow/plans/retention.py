@@ -14,14 +14,15 @@ own O are found with an equi-join on K plus a date residual and a partial
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.codes import DEATH_CODES, TRANSFER_CODE, code, sex
 from cohortflow.functions.dates import fiscal_year, to_date_value
-from cohortflow.operators.events import date_order_key, latest_on_or_before
+from cohortflow.operators.events import date_order_key, latest_on_or_before, line_up
 from cohortflow.plans import status as st
 from cohortflow.plans.facilities import facility_geography
 from cohortflow.sources.tables import KEY, Tables
@@ -121,13 +122,15 @@ def retention_bulletin(tb: Tables, months=(6, 12, 18), cohort_year: int = 2017,
     horizon, so no event row is repeated per horizon.
     """
     ms = [int(m) for m in months]
+    last_outcome = F.add_months(F.lit(_dt.date(cohort_year, 12, 31)), max(ms))
+    last_pickup = F.greatest(last_outcome, F.lit(to_date_value(first_pickup_by)))
     pats = (st.patient_records(tb)
             .filter(F.year("datainiciotarv") == cohort_year)
             .select(*KEY, F.col("datainiciotarv").alias("S"), F.col("datasaidatarv").alias("X"),
                     F.col("codestado").alias("code")))
     S = F.col("S")
     starts = pats.select(*KEY, "S")
-    t = (tb.t_tarv.select(*KEY, F.col("datatarv").alias("P"), F.col("dataproxima").alias("NP"))
+    t = (tb.t_tarv.filter(F.col("datatarv") <= last_pickup).select(*KEY, F.col("datatarv").alias("P"), F.col("dataproxima").alias("NP"))
          .join(starts, KEY, "inner"))
 
     def pick_order(m: int) -> Column:
@@ -136,8 +139,8 @@ def retention_bulletin(tb: Tables, months=(6, 12, 18), cohort_year: int = 2017,
     picks = t.groupBy(*KEY, "S").agg(
         F.min(F.when(F.col("P") <= F.lit(to_date_value(first_pickup_by)), F.col("P"))).alias("_first"),
         *[F.max(F.when(F.col("P") <= F.add_months(S, m), pick_order(m))).alias(f"_p{m}") for m in ms])
-    c = (tb.t_seguimento.select(*KEY, F.col("dataseguimento").alias("C"),
-                                F.col("dataproximaconsulta").alias("NC"))
+    c = (tb.t_seguimento.filter(F.col("dataseguimento") <= last_outcome)
+         .select(*KEY, F.col("dataseguimento").alias("C"), F.col("dataproximaconsulta").alias("NC"))
          .join(starts, KEY, "inner").withColumn("_ord", date_order_key("C", "NC")))
     cons_aggs = []
     for m in ms:
@@ -167,23 +170,22 @@ def retention_bulletin(tb: Tables, months=(6, 12, 18), cohort_year: int = 2017,
 def retention_with_labs(tb: Tables, cohort: DataFrame | None = None) -> DataFrame:
     """12-month cohort plus the last viral load by O and the first CD4 of any kind.
 
-    Lab rows match on nid alone, across source files.  Viral loads and CD4s come
-    from one pass over the lab table joined once to the cohort; one aggregate per
-    record then keeps the latest viral load by O and the earliest CD4.
+    Lab rows match on nid alone, across source files.  One pass over the lab table leaves a
+    row per number and day; these and the cohort's records are lined up by date, and the last
+    viral load is carried forward to each record.
     """
     from cohortflow.plans.labs import is_exam, lab_rows
 
     coh = cohort if cohort is not None else retention_12m(tb)
     is_vl, is_cd4 = is_exam("CARGA VIRAL"), is_exam("CD4")
-    rows = (lab_rows(tb).filter(is_vl | is_cd4)
-            .select("nid", F.col("dataresultado").alias("d"), F.col("resultado").alias("r"),
-                    F.coalesce(is_vl, F.lit(False)).alias("_vl")))
-    j = coh.select(*KEY, "outcome", F.col("outcome_date").alias("O")).join(rows, "nid", "left")
-    per = j.groupBy(*KEY, "outcome").agg(
-        F.max(F.when(F.col("_vl") & (F.col("d") <= F.col("O")), F.struct("d", "r"))).alias("_v"),
-        F.min(F.when(~F.col("_vl"), F.struct("d", "r"))).alias("_c"))
-    return per.select(*KEY, "outcome", F.col("_v.r").alias("vl_result"), F.col("_v.d").alias("vl_date"),
-                      F.col("_c.r").alias("cd4_result"), F.col("_c.d").alias("cd4_date"))
+    result = F.struct(F.col("dataresultado").alias("d"), F.col("resultado").alias("r"))
+    days = (lab_rows(tb).filter(is_vl | is_cd4).groupBy("nid", "dataresultado")
+            .agg(F.max(F.when(is_vl & F.col("dataresultado").isNotNull(), result)).alias("vl"), F.min(F.when(is_cd4, result)).alias("cd4")))
+    lined, so_far = line_up(days, coh.select(*KEY, "outcome", "outcome_date"), ["nid"], "dataresultado", "outcome_date")
+    found = (lined.withColumn("_v", F.last("_event.vl", ignorenulls=True).over(so_far))
+             .withColumn("_c", F.min("_event.cd4").over(Window.partitionBy("nid"))).filter(F.col("_moment").isNotNull()))
+    return found.select("nid", "_moment.accessfilepath", "_moment.outcome", F.col("_v.r").alias("vl_result"),
+                        F.col("_v.d").alias("vl_date"), F.col("_c.r").alias("cd4_result"), F.col("_c.d").alias("cd4_date"))
 
 
 def retention_base_extract(tb: Tables) -> DataFrame:

@@ -114,11 +114,12 @@ def _true(c: Column) -> Column:
 
 
 def active_scheduled(grace: int, start: str = "S2", need_both_next: bool = False,
-                     exit_rule: str = "any") -> Column:
+                     exit_rule: str = "any", strict_exit: bool = False) -> Column:
     """Active under a scheduled-appointment definition with ``grace`` days.
 
     ``exit_rule`` 'any' lets a later pickup *or* consultation override an exit;
-    'both' needs both later (the older definition).
+    'both' needs both later (the older definition).  A pending consultation overrides
+    an exit too, even a death, unless ``strict_exit`` is set.
     """
     P, NP, C, NC, X = (F.col(c) for c in ("P", "NP", "C", "NC", "X"))
     e = _e_seen(None)
@@ -127,8 +128,8 @@ def active_scheduled(grace: int, start: str = "S2", need_both_next: bool = False
         exit_ok = X.isNull() | (X > e) | (X < P) | (X < C)
     else:
         exit_ok = X.isNull() | (X > e) | ((X < P) & (X < C))
-    cond = (F.col("dataabertura").isNotNull() & (F.col(start) < e)
-            & ((NC >= lo) | ((NP >= lo) & exit_ok)))
+    due = ((NC >= lo) | (NP >= lo)) & exit_ok if strict_exit else (NC >= lo) | ((NP >= lo) & exit_ok)
+    cond = F.col("dataabertura").isNotNull() & (F.col(start) < e) & due
     if need_both_next:
         cond = cond & NP.isNotNull() & NC.isNotNull()
     return _true(cond)

@@ -214,7 +214,7 @@ def last_regimen_by_year(tb: Tables, as_of=SUMMARY_DATE) -> DataFrame:
     """Records per year of last pickup and regimen of that pickup."""
     lp = last_pickups(tb, as_of).join(patient_records(tb).select(*KEY), KEY, "left_semi")
     return (lp.groupBy(F.year("last_pickup").alias("year"), code("last_regimen").alias("regimen"))
-            .agg(F.count_distinct(*KEY).alias("patients")))
+            .agg(F.expr("count(nid, accessfilepath)").alias("patients")))
 
 
 def regimen_counts(tb: Tables, start="2019-10-01", end="2019-12-31",

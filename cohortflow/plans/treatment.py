@@ -37,8 +37,8 @@ def record_count() -> Column:
     return F.expr("count(nid, accessfilepath)")
 
 
-def _tx_curr(inputs: DataFrame, grace: int, step_no_dates: bool = True) -> DataFrame:
-    active = st.active_scheduled(grace, start="S2", exit_rule="any")
+def _tx_curr(inputs: DataFrame, grace: int, step_no_dates: bool = True, strict_exit: bool = False) -> DataFrame:
+    active = st.active_scheduled(grace, start="S2", exit_rule="any", strict_exit=strict_exit)
     return (inputs.withColumn("_active", active)
             .withColumn("status", st.status_label(F.col("_active")))
             .withColumn("outcome", st.outcome_scheduled(F.col("_active"), grace,
@@ -53,9 +53,13 @@ def _tx_curr_columns(df: DataFrame) -> DataFrame:
                      "status", "outcome")
 
 
-def tx_curr_status(tb: Tables, as_of="2019-12-21", grace: int = 28) -> DataFrame:
-    """Status and outcome of every patient record at ``as_of`` (28 days' grace, revised start)."""
-    return _tx_curr_columns(_tx_curr(st.status_inputs(tb, as_of), grace))
+def tx_curr_status(tb: Tables, as_of="2019-12-21", grace: int = 28, strict_exit: bool = False) -> DataFrame:
+    """Status and outcome of every patient record at ``as_of`` (28 days' grace, revised start).
+
+    With ``strict_exit``, an appointment made before a death or transfer doesn't keep the
+    record active.
+    """
+    return _tx_curr_columns(_tx_curr(st.status_inputs(tb, as_of), grace, strict_exit=strict_exit))
 
 
 def tx_curr_inputs_at_dates(tb: Tables, dates: Sequence, grace: int = 28) -> DataFrame:

@@ -6,7 +6,7 @@ rows.  The overdue job keeps one row per patient record in Spark's state store;
 daily job keeps its pickups in a table and counts only the days that a batch touched.
 The sink is an idempotent upsert: each
 micro-batch overwrites its own ``batch_id`` partition of a change log, and the
-current table is the newest change per key.  Rerunning a batch after a stop
+current table is the newest change per key, kept from run to run.  Rerunning a batch after a stop
 rewrites the same partition, so nothing is counted twice.
 """
 
@@ -19,10 +19,17 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.codes import dispensing_class
 from cohortflow.functions.dates import days_between, to_date_value
+from cohortflow.sources.sinks import existing_partitions, replace_partition
 from cohortflow.sources.tables import KEY, SCHEMAS, typed
 
 
-def pickup_stream(spark: SparkSession, folder: str, table: str = "t_tarv*.parquet",
+#: Pickup files that keep arriving in a folder under names of their own.
+ARRIVING = "t_tarv*.parquet"
+#: A snapshot's pickup table alone, as a file or a folder; a stream takes a single file only by pattern.
+SNAPSHOT = "t_tarv[.]parquet"
+
+
+def pickup_stream(spark: SparkSession, folder: str, table: str = ARRIVING,
                   files_per_trigger: int | None = None) -> DataFrame:
     """Typed stream of the pickup tables under ``folder`` that match ``table``.
 
@@ -53,10 +60,23 @@ def run_to_completion(agg: DataFrame, folder: str) -> None:
 
 
 def current_rows(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
-    """Newest change per key from the change log."""
-    ch = spark.read.parquet(f"{folder}/changes")
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return ch.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
+    """Newest change per key.
+
+    The result is kept with the number of the last batch in it, so the next one reads only
+    that and the changes since.
+    """
+    table, log = f"{folder}/current", f"{folder}/changes"
+    last = max(map(int, existing_partitions(spark, log, "batch_id")), default=-1)
+    known = max(map(int, existing_partitions(spark, table, "upto", finished=True)), default=-1)
+    if last > known or last < 0:
+        rows = spark.read.parquet(log).filter(F.col("batch_id") > known)
+        if known >= 0:
+            rows = rows.unionByName(spark.read.parquet(f"{table}/upto={known}").withColumn("batch_id", F.lit(known)))
+        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
+        newest = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
+        replace_partition(newest, table, "upto", str(last))
+        known = last
+    return spark.read.parquet(f"{table}/upto={known}")
 
 
 def latest_pickup_state(pickups: DataFrame, as_of) -> DataFrame:
@@ -75,7 +95,7 @@ def overdue_view(state: DataFrame, as_of, grace: int = 28) -> DataFrame:
 
 
 def overdue_pickups(spark: SparkSession, source: str, folder: str, as_of="2019-12-21",
-                    table: str = "t_tarv*.parquet") -> DataFrame:
+                    table: str = ARRIVING) -> DataFrame:
     """Stream pickups from ``source`` and return, per K, the latest pickup and whether it is overdue."""
     run_to_completion(latest_pickup_state(pickup_stream(spark, source, table), as_of), folder)
     return overdue_view(current_rows(spark, folder, KEY), as_of)
@@ -111,7 +131,7 @@ def _recount_days(folder: str):
 
 
 def daily_dispensing(spark: SparkSession, source: str, folder: str,
-                     table: str = "t_tarv*.parquet") -> DataFrame:
+                     table: str = ARRIVING) -> DataFrame:
     """Stream pickups into daily counts per source file and class; late rows update their own day."""
     (pickup_stream(spark, source, table).writeStream.option("checkpointLocation", f"{folder}/checkpoint")
      .foreachBatch(_recount_days(folder)).trigger(availableNow=True).start().awaitTermination())
