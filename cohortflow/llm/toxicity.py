@@ -10,6 +10,7 @@ test, so the length of a text hardly matters.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,8 @@ FEATURES = 400
 #: Likelihood ratios below this occur by chance among a vocabulary of millions.
 SIGNIFICANT = 30.0
 FOLDS = 5
+#: Texts whose features are spread out at a time.
+SLICE = 2_000
 
 
 def distinct_words(text: str | None) -> set[str]:
@@ -36,14 +39,33 @@ def distinct_words(text: str | None) -> set[str]:
     return words | {w[:5] + "-" for w in words if len(w) > 5}
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
-    """Weights, the constant last, by Newton's method with a squared penalty."""
-    x = np.column_stack([x, np.ones(len(x), np.float32)])
-    w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
+class Features:
+    """Rows of word occurrences, kept as bits, and of probabilities, spread out for a slice of rows at a time."""
+
+    def __init__(self, bits: np.ndarray, words: int):
+        self.bits, self.words, self.known = bits, words, np.zeros((len(bits), 0))
+
+    @property
+    def width(self) -> int:
+        return self.words + self.known.shape[1]
+
+    def slices(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for at in range(0, len(rows), SLICE):
+            part = rows[at: at + SLICE]
+            yield part, np.column_stack([np.unpackbits(self.bits[part], axis=1, count=self.words), self.known[part]])
+
+
+def fit_logistic(x: Features, y: np.ndarray, rows: np.ndarray, penalty: float = 1.0, steps: int = 12) -> np.ndarray:
+    """Weights fitted on the given rows, the constant last, by Newton's method with a squared penalty."""
+    w, ridge = np.zeros(x.width + 1), np.full(x.width + 1, penalty)
     ridge[-1] = 1e-6
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x.T * np.maximum(p * (1 - p), 1e-6)) @ x + np.diag(ridge), x.T @ (y - p) - ridge * w)
+        slope, curve = -ridge * w, np.diag(ridge)
+        for part, values in x.slices(rows):
+            p, values = predict(w, values), np.column_stack([values, np.ones(len(values))])
+            slope += values.T @ (y[part] - p)
+            curve += (values.T * np.maximum(p * (1 - p), 1e-6)) @ values
+        step = np.linalg.solve(curve, slope)
         w += step
         if np.abs(step).max() < 1e-6:
             break
@@ -119,27 +141,40 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: dict[str, Column],
             rows.withColumn("w", F.explode("_words")).groupBy("w").agg(F.count("*").alias("n"), *(F.sum(y).alias(y) for y in ys))
             .filter("n >= 5").withColumn("g", F.greatest(*(ratio(y) for y in ys), F.lit(0.0)))
             .filter(F.col("g") >= SIGNIFICANT).orderBy(F.desc("g"), "w").limit(FEATURES).collect())]
-    kept = F.array_intersect("_words", F.array(*map(F.lit, words)).cast("array<string>"))
-    data = rows.select("_id", kept.alias("w"), *ys).toPandas().sort_values("_id")
     index = {w: i for i, w in enumerate(words)}
-    x = np.zeros((len(data), len(words)), np.float32)
-    for i, found in enumerate(data["w"]):
-        x[i, [index[w] for w in found]] = 1
-    fold = np.arange(len(data)) % FOLDS
+
+    @F.pandas_udf("binary")
+    def occurring(found: pd.Series) -> pd.Series:
+        marks = np.zeros((len(found), len(index)), bool)
+        for i, ws in enumerate(found):
+            marks[i, [index[w] for w in ws if w in index]] = True
+        return pd.Series([m.tobytes() for m in np.packbits(marks, axis=1)])
+
+    data = rows.select("_id", occurring("_words").alias("w"), *ys).toPandas().sort_values("_id")
+    x = Features(np.frombuffer(b"".join(data["w"]), np.uint8).reshape(len(data), -1 if len(data) else 0), len(words))
+    every = np.arange(len(data))
     weights, thresholds = [], []
-    for y in data[ys].to_numpy().T:
+    for y in data[ys].to_numpy(np.float64).T:
         out = np.zeros(len(data))
         for k in range(FOLDS):
-            if (fold == k).any() and (fold != k).any():
-                out[fold == k] = predict(fit_logistic(x[fold != k], y[fold != k]), x[fold == k])
-        weights.append(fit_logistic(x, y) if len(y) else np.append(np.zeros(x.shape[1]), -30.0))
+            held, rest = every[every % FOLDS == k], every[every % FOLDS != k]
+            if len(held) and len(rest):
+                w = fit_logistic(x, y, rest)
+                for part, values in x.slices(held):
+                    out[part] = predict(w, values)
+        weights.append(fit_logistic(x, y, every) if len(y) else np.append(np.zeros(x.width), -30.0))
         thresholds.append(best_threshold(out, y))
-        x = np.column_stack([x, out.astype(np.float32)])
+        x.known = np.column_stack([x.known, out])
     return Chain(names, index, weights, thresholds)
 
 
 def with_toxicity(docs: DataFrame, chain: Chain, text: str = "text") -> DataFrame:
-    """``docs`` with ``_toxicity``, the probability of each category; NULL and empty texts get those of no words."""
+    """``docs`` with ``_toxicity``, the probability of each category.
+
+    NULL and empty texts get the probabilities of no words.  Equal texts get equal ones,
+    repeated rows and NULL ids are kept, and so are all columns but one named ``_toxicity``.
+    An empty table gives an empty result.
+    """
     @F.pandas_udf(ArrayType(DoubleType()))
     def score(texts: pd.Series) -> pd.Series:
         return pd.Series(list(chain.probabilities(list(texts))), dtype=object)
