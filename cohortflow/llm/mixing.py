@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import defaultdict, deque
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import window as W
@@ -127,6 +128,16 @@ def _fill(sizes: list[int], goal: float) -> list[int]:
     return picks
 
 
+def _with_figures(rows: DataFrame, figures: list[tuple], columns: dict[str, pa.DataType]) -> DataFrame:
+    """``rows`` with the figures of their pattern.
+
+    Spark knows the size of the figures, one row for each pattern, so it sends them to the
+    rows' tasks; rows are not dealt by pattern, of which one may hold a third of them.
+    """
+    table = pa.table([pa.array(c, t) for c, t in zip(zip(*figures) if figures else [()] * len(columns), columns.values())], names=["_p", *list(columns)[1:]])
+    return rows.join(rows.sparkSession.createDataFrame(table), F.col("_pattern").eqNullSafe(F.col("_p"))).drop("_p")
+
+
 def mix(docs: DataFrame, sources: Column, weigh, id_col: str = "doc_id", text: str = "text", seed: int = 42,
         most: int = MOST_REPEATS) -> DataFrame:
     """(id, sources, size, source_size, target, copies) of every row: how often the mix takes it.
@@ -158,9 +169,9 @@ def mix(docs: DataFrame, sources: Column, weigh, id_col: str = "doc_id", text: s
         whole = min(most, int(taken[p] / r["n"] + 1e-9)) if r["n"] else 0
         plan.append((r["_pattern"], r["n"], whole, float(max(0.0, taken[p] - whole * r["n"])),
                      sizes[p[0]] if p else 0, float(target[p[0]]) if p else 0.0))
-    plan = docs.sparkSession.createDataFrame(
-        plan, "_pattern string, _words long, _whole int, _rest double, source_size long, target double")
-    d = rows.join(plan.withColumnRenamed("_pattern", "_p"), F.col("_pattern").eqNullSafe(F.col("_p"))).drop("_p")
+    columns = {"_pattern": pa.string(), "_words": pa.int64(), "_whole": pa.int32(), "_rest": pa.float64(), "source_size": pa.int64(),
+               "target": pa.float64()}
+    d = _with_figures(rows, plan, columns)
 
     is_large = F.col("_size") > F.col("_words") * LARGE
 
@@ -171,17 +182,19 @@ def mix(docs: DataFrame, sources: Column, weigh, id_col: str = "doc_id", text: s
 
     schema = d.withColumn("_more", F.lit(0)).schema
     large = d.filter(is_large).groupBy("_pattern").applyInPandas(choose, schema)
-    used = large.groupBy("_pattern").agg(F.sum(F.col("_size") * F.col("_more")).alias("_used"))
-    small = (d.filter(~is_large).join(used, "_pattern", "left")
-             .withColumn("_goal", F.greatest(F.lit(0.0), F.col("_rest") - F.coalesce("_used", F.lit(0))))
+    used = dict(large.groupBy("_pattern").agg(F.sum(F.col("_size") * F.col("_more"))).collect())
+    goals = [(p, max(0.0, rest - (used.get(p) or 0))) for p, _, _, rest, _, _ in plan]
+    small = (_with_figures(d.filter(~is_large), goals, {"_pattern": pa.string(), "_goal": pa.float64()})
              .withColumn("_bin", F.pmod("_order", F.lit(BINS))))
     # the seeded order is cut within one bin of each pattern; only that bin is sorted
     bins = small.groupBy("_pattern", "_bin").agg(F.sum("_size").alias("n"), F.first("_goal").alias("_goal"))
     before = F.sum("n").over(W.Window.partitionBy("_pattern").orderBy("_bin")) - F.col("n")
     cut = (bins.withColumn("_before", before).filter("_before < _goal")
-           .groupBy("_pattern").agg(F.max("_bin").alias("_cut"), F.max("_before").alias("_before")))
-    small = small.join(cut, "_pattern", "left")
-    sure = small.filter("_cut is null or _bin != _cut").withColumn("_more", F.coalesce(F.expr("int(_bin < _cut)"), F.lit(0)))
+           .groupBy("_pattern").agg(F.max("_bin"), F.max("_before")))
+    cuts = {p: (at, float(n)) for p, at, n in cut.collect()}
+    small = _with_figures(small, [(p, *cuts.get(p, (-1, 0.0))) for p, *_ in plan],
+                          {"_pattern": pa.string(), "_cut": pa.int64(), "_before": pa.float64()})
+    sure = small.filter("_bin != _cut").withColumn("_more", F.expr("int(_bin < _cut)"))
     run = F.sum("_size").over(W.Window.partitionBy("_pattern").orderBy("_order", "_id").rowsBetween(W.Window.unboundedPreceding, 0))
     edge = small.filter("_bin = _cut").withColumn("_more", (F.col("_before") + run - F.col("_size") / 2 <= F.col("_goal")).cast("int"))
     names = ["_id", "_sources", "_size", "source_size", "target", "_whole", "_more"]
