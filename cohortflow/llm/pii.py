@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -97,6 +99,18 @@ def rewritten(kind: str, span: str) -> list[str]:
     return [sep.join(re.findall("[0-9]{1,4}", "".join(groups))) for sep in "./"] if kind == "card" else []
 
 
+def clear_of(spans: list[Span]) -> Callable[[int, int], bool]:
+    """A test whether start and end overlap none of the spans."""
+    ordered = sorted((a, b) for _, a, b in spans)
+    starts, reach = [a for a, _ in ordered], list(accumulate((b for _, b in ordered), max))
+
+    def is_clear(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or reach[before - 1] <= start
+
+    return is_clear
+
+
 def examples(text: str) -> list[tuple[list[float], str]]:
     """(description, kind) of the spans in a text that the trees can learn from.
 
@@ -111,8 +125,9 @@ def examples(text: str) -> list[tuple[list[float], str]]:
             changed, span = before + form + text[b: b + 12], (len(before), len(before) + len(form))
             if span in candidates(changed):
                 out.append((describe(changed, *span), k))
+    is_clear = clear_of(sure)
     for a, b in candidates(text):
-        if all(y <= a or x >= b for _, x, y in sure):
+        if is_clear(a, b):
             near = (text[max(0, a - 24): a] + " " + text[b: b + 12]).lower()
             spelled = "at)" in text[a:b] or "at]" in text[a:b]
             called = 8 <= sum(c.isdigit() for c in text[a:b]) <= 15 and _CUES[KINDS.index("phone")].search(near)
@@ -140,14 +155,18 @@ class Detector:
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:
         """The certain spans, and those that the trees add to them."""
         sure = certain_spans(text)
-        open_ = [c for c in candidates(text) if all(b <= c[0] or a >= c[1] for _, a, b in sure)]
+        is_clear = clear_of(sure)
+        open_ = [c for c in candidates(text) if is_clear(*c)]
         if not open_:
             return sure, []
         x = np.array([describe(text, *c) for c in open_], float)
         scored = [(p, k, *c) for k in KINDS for p, c in zip(self.models[k].probability(x), open_) if p >= self.thresholds[k]]
         more: list[Span] = []
+        taken: list[tuple[int, int]] = []  # in order; none overlaps another
         for _, k, a, b in sorted(scored, key=lambda s: (-s[0], s[2], s[3], KINDS.index(s[1]))):
-            if all(y <= a or x >= b for _, x, y in more):
+            at = bisect_left(taken, (b, 0))
+            if not at or taken[at - 1][1] <= a:
+                taken.insert(at, (a, b))
                 more.append((k, a, b))
         return sure, more
 

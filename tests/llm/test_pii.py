@@ -75,3 +75,13 @@ def test_other_spellings_are_found_in_new_texts(spark):
         text = f"please call {phone} or mail {mail} today, order {order} is ready"
         sure, more = detector.spans(text)
         assert not sure and {(k, text[a:b]) for k, a, b in more} == {("phone", phone), ("email", mail)}
+
+
+def test_time_grows_with_the_text_not_with_its_square():
+    """A text with very many made-up addresses and numbers takes seconds."""
+    import time
+    text = " ".join(f"name{i}@host.example {i % 256}.1.2.3 tel {5550000 + i} 12" for i in range(20_000))
+    nothing = pii.fit_boosted(np.zeros((0, len(pii.describe(" 0", 1, 2)))), np.zeros(0))
+    began = time.monotonic()
+    sure, more = pii.Detector(dict.fromkeys(pii.KINDS, nothing), dict.fromkeys(pii.KINDS, 0.0)).spans(text)
+    assert len(sure) == 40_000 and more and time.monotonic() - began < 60
