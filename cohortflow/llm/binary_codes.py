@@ -4,8 +4,12 @@ Vectors are rotated so that the signs of their coordinates lose as little as pos
 rotation is learned by turning the sample's codes and the rotation into each other's best fit.
 Several rotations from different starts give enough balanced bits for all tables, each keyed by
 its own stretch of the code.  Longer keys, as large inputs need, match less often, so tables
-are added, and in the end keys shortened, until enough pairs at the least cosine share a key.  Vectors that share a stretch are compared by their
-original values in double precision.
+are added, and in the end keys shortened, until enough pairs at the least cosine share a key.
+Vectors that share a stretch are compared by their original values in double precision.
+
+Subtracting the mean first balances the bits.  Where vectors share a common direction it also
+drives near ones apart, so it is left out if too few pairs meet with it.  Vectors of each
+length have tables of their own; those too rare to learn from get random ones.
 
 A pair counts in the first table where it meets, so links are counted without listing them,
 and only links that connect something new leave a bucket.  Equal vectors are one row with a
@@ -15,6 +19,7 @@ multiplicity until the end.
 from __future__ import annotations
 
 import math
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -32,16 +37,19 @@ SAMPLE = 20_000
 TABLES, MOST_TABLES = 12, 48
 #: Share of the pairs at the least cosine that must meet in a table.
 FOUND = 0.97
+#: Vectors of one length in the sample that tables are learned from at least, and the shortest key of a first try.
+LEARNABLE, FEWEST_BITS = 100, 8
 ROWS_AT_ONCE = 256
 
 
-def learn_rotations(sample: np.ndarray, bits: int, learned: int, rounds: int = 40, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+def learn_rotations(sample: np.ndarray, bits: int, learned: int, centred: bool = True, rounds: int = 40,
+                    seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """(mean, matrix): the signs of (unit vector - mean) @ matrix are ``bits`` code bits.
 
     Bits after the first ``learned`` come from random rotations: in few dimensions learned ones resemble each other.
     """
     unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    mean = unit.mean(axis=0)
+    mean = unit.mean(axis=0) * centred
     _, _, axes = np.linalg.svd((unit - mean).T @ (unit - mean))
     rng, made, d = np.random.default_rng(seed), [], unit.shape[1]
     flat = (unit - mean) @ axes.T
@@ -63,37 +71,50 @@ def table_keys(vectors: np.ndarray, mean: np.ndarray, matrix: np.ndarray, bits:
 
 def key_bits(vectors: int) -> int:
     """Bits of a table's key: about 16 vectors share one, within bounds."""
-    return min(24, max(8, math.ceil(math.log2(vectors + 1)) - 4))
+    return min(24, max(FEWEST_BITS, math.ceil(math.log2(vectors + 1)) - 4))
+
 
+def partners(vectors: np.ndarray, cosine: float, seed: int = 6, towards: np.ndarray | None = None) -> np.ndarray:
+    """For each vector another one at the given cosine, in a random direction or towards a given vector.
 
-def partners(vectors: np.ndarray, cosine: float, seed: int = 6) -> np.ndarray:
-    """For each vector another one at the given cosine, in a random direction."""
+    A given vector that is nearer than that is the partner itself.
+    """
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    aside = np.random.default_rng(seed).normal(size=unit.shape)
-    aside -= (aside * unit).sum(axis=1, keepdims=True) * unit
+    goal = np.random.default_rng(seed).normal(size=unit.shape) if towards is None else towards / np.linalg.norm(towards, axis=1, keepdims=True)
+    along = (goal * unit).sum(axis=1, keepdims=True)
+    aside = goal - along * unit
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    return cosine * unit + math.sqrt(max(0.0, 1 - cosine ** 2)) * aside
+    moved = cosine * unit + math.sqrt(max(0.0, 1 - cosine ** 2)) * aside
+    return moved if towards is None else np.where(along >= cosine, goal, moved)
 
 
 def learn_tables(sample: np.ndarray, bits: int, least: float) -> tuple[np.ndarray, np.ndarray, int]:
     """(mean, matrix, bits of a key) of tables in which enough pairs at cosine ``least`` meet.
 
-    Every fifth vector is kept from the learning to measure that, unless there are only a few.
+    Every fifth vector is kept from the learning to measure that, with partners in all
+    directions and with partners towards other vectors, where real ones lie.
     """
     held = np.arange(len(sample)) % 5 == 0
     some, rest = (sample[held], sample[~held]) if len(sample) > 100 else (sample, sample)
-    near, tables = partners(some, least), TABLES
+    near, tables = [partners(some, least), partners(some, least, towards=np.roll(some, 1, axis=0))], TABLES
     while True:
-        mean, matrix = learn_rotations(rest, tables * bits, TABLES * bits)
-        met = table_keys(some, mean, matrix, bits) == table_keys(near, mean, matrix, bits)
-        if met.any(axis=1).mean() >= FOUND or bits == 1:
-            return mean, matrix, bits
+        for centred in (True, False):
+            mean, matrix = learn_rotations(rest, tables * bits, TABLES * bits, centred)
+            keys = table_keys(some, mean, matrix, bits)
+            if min((keys == table_keys(v, mean, matrix, bits)).any(axis=1).mean() for v in near) >= FOUND or bits == 1:
+                return mean, matrix, bits
         if tables < MOST_TABLES:
             tables = min(MOST_TABLES, tables * 3 // 2)
         else:
             bits -= 1
 
 
+@cache
+def random_tables(size: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """(mean, matrix, bits of a key) for vectors of a length too rare to learn from."""
+    return np.zeros(size), np.random.default_rng(size).normal(size=(size, TABLES * FEWEST_BITS)), FEWEST_BITS
+
+
 def count_and_connect(ids: np.ndarray, vectors: np.ndarray, copies: np.ndarray, keys: np.ndarray, table: int,
                       part: np.ndarray, same: bool, least: float) -> pd.DataFrame:
     """(a, b, n): links that connect the block's rows, and how many vectors each row newly links with."""
@@ -126,8 +147,8 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str
     """(id, n_links, component_id, kept) of every row, linking vectors with cosine ``least`` or more.
 
     ``component_id`` is the least id that can be reached over links, and ``kept`` marks that
-    row.  Vectors that are NULL, zero, of an unusual length or hold a NULL or non-finite value
-    have no links.  Other columns are not read, and an empty table gives an empty result.
+    row.  Vectors that are NULL, zero or hold a NULL or non-finite value have no links, and
+    only vectors of one length link with each other.  Other columns are not read, and an empty table gives an empty result.
     The tables' keys grow with the logarithm of the number of rows, and the number of tables with the keys.
     """
     kind = rows.schema[vector].dataType.simpleString()
@@ -135,25 +156,25 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector: str
     base = rows.select(F.col(id_col).alias("_id"), F.transform(vector, lambda v: v + F.lit(0.0)).cast(kind).alias("_v"))
     sound = F.coalesce(F.forall("_v", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("_v", lambda v: v != 0), F.lit(False))
     base = base.withColumn("_v", F.when(sound & F.col("_id").isNotNull(), F.col("_v")))
-    usual = base.filter("_v is not null").groupBy(F.size("_v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    if usual is None:
-        return base.select(F.col("_id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("_id").alias("component_id"), F.lit(True).alias("kept"))
-    base = base.withColumn("_v", F.when(F.size("_v") == usual["d"], F.col("_v")))
     each = stage_table(base.filter("_v is not null").groupBy("_v").agg(F.min("_id").alias("_first"), F.count("*").alias("_copies")), "distinct-vectors")
-    learned = np.array(seeded_sample(each, "_first", sample).select("_v").toPandas()["_v"].tolist() or each.select("_v").first())
-    mean, matrix, bits = learn_tables(learned.astype(float).reshape(-1, usual["d"]), key_bits(usual["count"]), least)
-    tables = matrix.shape[1] // bits
+    some = seeded_sample(each, "_first", sample).select("_v").toPandas()["_v"]
+    whole, learned = each.count(), {}
+    for size, vectors in some.groupby(some.map(len)):
+        if len(vectors) >= LEARNABLE:
+            learned[size] = learn_tables(np.stack(vectors).astype(float), key_bits(whole * len(vectors) // len(some)), least)
 
+    # a key holds the vectors' length, the number of the table, and up to 24 bits of the code
     def into_tables(batches):
-        for b in batches:
-            keys = table_keys(np.stack(b["_v"]).astype(float), mean, matrix, bits)
-            for t in range(tables):
-                yield pd.DataFrame({"_key": keys[:, t] * tables + t, "_first": b["_first"], "_copies": b["_copies"], "_v": b["_v"]})
+        for batch in batches:
+            for size, b in batch.groupby(batch["_v"].map(len)):
+                keys = table_keys(np.stack(b["_v"]).astype(float), *(learned.get(size) or random_tables(size)))
+                for t in range(keys.shape[1]):
+                    yield pd.DataFrame({"_key": size << 32 | t << 24 | keys[:, t], "_first": b["_first"], "_copies": b["_copies"], "_v": b["_v"]})
 
     def compare(block, part, same):
-        v = np.stack(block["_v"]).astype(float)
-        return count_and_connect(block["_first"].to_numpy(), v, block["_copies"].to_numpy(), table_keys(v, mean, matrix, bits),
-                                 int(block["_key"].iat[0] % tables), part, same, least)
+        v, key = np.stack(block["_v"]).astype(float), int(block["_key"].iat[0])
+        keys = table_keys(v, *(learned.get(v.shape[1]) or random_tables(v.shape[1])))
+        return count_and_connect(block["_first"].to_numpy(), v, block["_copies"].to_numpy(), keys, key >> 24 & 0xFF, part, same, least)
 
     placed = each.mapInPandas(into_tables, f"_key long, _first long, _copies long, _v {kind}")
     found = stage_table(compare_in_buckets(placed, "_key", "_first", compare, "a long, b long, n long"), "vector-links")

@@ -27,6 +27,36 @@ def test_links_match_all_pairs(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i and got[i]["kept"] for i in range(5000, 5005))
 
 
+def linked_share(spark, vectors):
+    """Links found of those that a comparison of all pairs finds; none may be added."""
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r["n_links"] for r in binary_codes.near_duplicate_vectors(docs).collect()}
+    found = want = 0
+    for size in {len(v) for v in vectors}:
+        at = [i for i, v in enumerate(vectors) if len(v) == size]
+        unit = np.array([vectors[i] / np.linalg.norm(vectors[i]) for i in at])
+        exact = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+        assert all(got[i] <= n for i, n in zip(at, exact))
+        found, want = found + sum(got[i] for i in at), want + exact.sum()
+    return found / want
+
+
+def test_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(3)
+    assert linked_share(spark, list(rng.normal(size=(1500, 64)) * 0.35 + rng.normal(size=64))) > 0.95
+
+
+def test_two_vectors_alone(spark):
+    v = np.random.default_rng(1).normal(size=64)
+    assert linked_share(spark, [v, v + 1e-3]) == 1
+
+
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(2)
+    base = [rng.normal(size=n) for n in [32] * 300 + [8] * 20]
+    assert linked_share(spark, [v + rng.normal(size=len(v)) * 0.05 for v in base for _ in range(2)]) > 0.95
+
+
 def test_empty_table(spark):
     assert binary_codes.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
