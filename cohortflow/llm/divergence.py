@@ -136,22 +136,21 @@ def audit_sources(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     counts = stage_table(count_terms(docs), "term-counts")
     kept = (counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("all"))
             .filter(F.col("docs") >= min_docs).withColumn("size", F.length(F.bin("all"))))
-    langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all").alias("words"))
     shelf = ["lang", "size", "shelf"]
     place = F.row_number().over(Window.partitionBy(*shelf).orderBy("term")) - 1
     numbered = stage_table(
-        kept.join(langs, "lang").withColumn("shelf", F.expr(f"pmod(xxhash64(term), 1 + terms div {NUMBERED})"))
-        .withColumn("place", place)
-        .select("lang", "term", "all", "terms", "words", F.concat_ws("/", "size", "shelf", F.expr("place div 64"), "lang").alias("block"),
+        kept.withColumn("shelf", F.pmod(F.xxhash64("term"), F.lit(1 + kept.count() // NUMBERED))).withColumn("place", place)
+        .select("lang", "term", "all", F.concat_ws("/", "size", "shelf", F.expr("place div 64"), "lang").alias("block"),
                 F.expr("shiftleft(1L, place % 64)").alias("bit")), "numbered-terms")
+    langs = numbered.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all").alias("words"))
     known = counts.select("lang", "source", "term", "n").join(numbered, ["lang", "term"])
     groups = (docs.select("lang", "source").distinct()
               .join(known.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left")
-              .join(langs.select("lang", "terms"), "lang", "left").na.fill(0, ["total", "terms"]))
+              .join(langs, "lang", "left").na.fill(0, ["total", "terms", "words"]))
     groups = stage_table(groups, "term-totals")
     ranked = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
 
-    own = (known.drop("terms").join(groups, ["lang", "source"])
+    own = (known.join(groups, ["lang", "source"])
            .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
                    rate("n", "total", "terms").alias("p"), rate("all", "words", "terms").alias("q"))
            .filter("p > q").withColumn("value", F.expr("((p - q) * (p - q)) div (p + q)"))
