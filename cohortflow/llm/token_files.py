@@ -100,14 +100,15 @@ class _PieceEncoder(WordCache):
         out = np.zeros((len(pieces), 2), np.int64)
         at, coded, inner, first = [], [], [], []
         for i, p in enumerate(pieces):
-            if m := _WORD.fullmatch(p):
+            leads = p[:1] == "\0"
+            if m := _WORD.fullmatch(p, int(leads)):
                 word, marks = m.groups()
                 if marks not in self.marks:
                     self.marks[marks] = self._model_ids(marks)
                 at.append(i)
-                coded.append(self._model_ids(" " + word) + self.marks[marks])
+                coded.append(self._model_ids(word if leads else " " + word) + self.marks[marks])
             else:
-                (first if p[:1] == "\0" else inner).append(i)
+                (first if leads else inner).append(i)
         lengths = np.fromiter(map(len, coded), np.int64, len(coded))
         start = self._store(np.fromiter(chain.from_iterable(coded), np.uint32, int(lengths.sum())))
         out[at] = np.stack([start + np.cumsum(lengths) - lengths, lengths], axis=1)
