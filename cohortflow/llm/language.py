@@ -28,10 +28,13 @@ from pyspark.sql import functions as F
 from cohortflow.llm.text import WordCache, in_batches, seeded_sample
 
 UNKNOWN = "und"
-WORD = re.compile(r"[^\W\d_]+")
+#: Longer runs of letters, as in scripts without blanks, are read in pieces of this length.
+WORD = re.compile(r"[^\W\d_]{1,20}")
 BUCKETS = 1 << 15
 #: Labelled texts that the field is fitted on, if there are more, chosen by a hash of their id.
 SAMPLE = 6_000
+#: Texts of a rare language that are taken beyond its share of the sample, if it has them.
+LEAST = 100
 STRETCH = 24
 
 
@@ -49,9 +52,9 @@ common_bucket = lru_cache(1 << 16)(bucket)
 
 def features(word: str) -> list[int]:
     """Hashed affixes of up to three letters, n-grams of two and three, and the word itself."""
-    w = f"<{word[:40]}>"
+    w = f"<{word}>"
     found = ["p" + w[1:2], "p" + w[1:3], "p" + w[1:4], "s" + w[-2:-1], "s" + w[-3:-1], "s" + w[-4:-1]]
-    found += [w[i: i + n] for n in (2, 3) for i in range(min(len(w) - n + 1, 20))]
+    found += [w[i: i + n] for n in (2, 3) for i in range(len(w) - n + 1)]
     return [bucket("=" + word), *map(common_bucket, found)]
 
 
@@ -163,7 +166,10 @@ def fit_field(stretches: list[tuple[list[str], int]], languages: list[str], pass
 
 def learn(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang", id_col: str = "doc_id",
           sample: int = SAMPLE) -> Field:
-    """Fit the field on texts that meet ``usable`` and have a language."""
+    """Fit the field on texts that meet ``usable`` and have a language.
+
+    About ``sample`` texts are used, and LEAST or all of each language that has fewer among them.
+    """
     def cut(batches):
         for batch in batches:
             for t, name, i in zip(batch["_text"], batch["_lang"], batch["_id"]):
@@ -174,7 +180,7 @@ def learn(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang
 
     known = (docs.filter(usable & F.col(text).isNotNull() & F.col(lang).isNotNull())
              .select(F.col(text).alias("_text"), F.col(lang).alias("_lang"), F.col(id_col).alias("_id")))
-    rows = (seeded_sample(known, "_id", sample)
+    rows = (seeded_sample(known, "_id", sample, "_lang", LEAST)
             .mapInPandas(cut, "words array<string>, lang string, at long").toPandas())
     rows = rows.assign(key=rows["words"].map(" ".join)).sort_values(["at", "key"])
     languages = sorted(rows["lang"].unique())

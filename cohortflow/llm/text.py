@@ -75,7 +75,18 @@ def in_batches(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[
         yield batch
 
 
-def seeded_sample(rows: DataFrame, id_col: str, size: int) -> DataFrame:
-    """About ``size`` rows, or all if there are fewer, chosen by the hash of their id."""
-    share = min(1.0, size / max(1, rows.count()))
-    return rows.filter(F.pmod(F.xxhash64(id_col, F.lit(17)), F.lit(1_000_000)) < int(share * 1_000_000))
+def seeded_sample(rows: DataFrame, id_col: str, size: int, by: str | None = None, least: int = 0) -> DataFrame:
+    """About ``size`` rows, or all if there are fewer, chosen by the hash of their id.
+
+    Each value of ``by``, which must be few, gets about ``least`` rows of these or more, as far as it has them.
+    """
+    counts = {r[0]: r[1] for r in rows.groupBy(by or F.lit("all")).count().collect()}
+    even = size / max(1, sum(counts.values()))
+    shares = {value: min(1.0, max(even, least / n)) for value, n in counts.items()}
+    share = F.lit(min(1.0, even))
+    if by and (rare := {v: s for v, s in shares.items() if v is not None and s > even}):
+        table = F.create_map(*(F.lit(x) for pair in rare.items() for x in pair))
+        share = F.coalesce(F.try_element_at(table, F.col(by)), share)
+    # the second hash tells apart ids that share a millionth, as very large tables need
+    place = F.pmod(F.xxhash64(id_col, F.lit(17)), F.lit(1_000_000)) + F.pmod(F.xxhash64(id_col, F.lit(18)), F.lit(1_000_000)) / 1_000_000
+    return rows.filter(place < share * 1_000_000)

@@ -52,3 +52,20 @@ def test_nothing_learned_gives_und(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     got = language.predict_language(docs, language.learn(docs, F.lit(True))).collect()
     assert [(r["lang_pred"], r["score"]) for r in got] == [("und", 0.0)]
+
+
+def test_rare_languages_and_whole_long_words(spark):
+    rnd = random.Random(8)
+    letters = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
+
+    def text(lang, n=30):
+        return " ".join("".join(rnd.choices(letters[lang], k=6)) for _ in range(n))
+
+    rows = [(i, text(lang), lang) for i in range(3000) for lang in ["cc" if i % 600 == 7 else "aa" if i % 2 else "bb"]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    field = language.learn(docs, F.lit(True), sample=200)
+    assert field.languages == ["aa", "bb", "cc"]
+    # a word without blanks whose beginning is in another language than the rest
+    odd = spark.createDataFrame([(1, text("cc")), (2, "a" * 45 + text("bb", 100).replace(" ", ""))], "doc_id long, text string")
+    got = {r["doc_id"]: r["lang_pred"] for r in language.predict_language(odd, field).collect()}
+    assert got == {1: "cc", 2: "bb"}
