@@ -103,9 +103,10 @@ def time_to_treatment(tb: Tables, since="2015-10-01") -> DataFrame:
 def ltfu_found_elsewhere(tb: Tables, as_of="2019-12-21") -> DataFrame:
     """Records lost to follow-up, with the first later visit of the same person at another facility.
 
-    A person is one number, birth date and sex.  Visits, one per person, facility and day, and
-    lost records are lined up from the latest date back.  Each visit carries the next one at
-    another facility, which serves a record whose next visit was at its own.
+    A person is one number, birth date and sex.  Only people with records at several facilities
+    can be found elsewhere, so only their visits are kept.  These, one per person, facility and
+    day, and lost records are lined up from the latest date back.  Each visit carries the next
+    one at another facility, which serves a record whose next visit was at its own.
     """
     e = F.lit(to_date_value(as_of))
     who = ["nid", "datanasc", "_sex"]
@@ -115,8 +116,11 @@ def ltfu_found_elsewhere(tb: Tables, as_of="2019-12-21") -> DataFrame:
             .join(people.drop("hdd"), KEY, "left"))
     dates = (tb.t_tarv.select(*KEY, F.col("datatarv").alias("found_date"))
              .unionByName(tb.t_seguimento.select(*KEY, F.col("dataseguimento").alias("found_date"))).filter(F.col("found_date") <= e))
-    seen = (dates.join(people, KEY).select(*who, "found_date", F.col("hdd").alias("found_hdd")).distinct()
-            .dropna(subset=[*who, "found_hdd"]))
+    known = people.dropna(subset=[*who, "hdd"])
+    several = known.groupBy(*who).agg(F.min("hdd").alias("_a"), F.max("hdd").alias("_b")).filter("_a < _b")
+    # a hash join holds these few records and lets the visits pass, where a merge join would sort every visit
+    seen = (dates.join(known.join(several, who, "left_semi").hint("shuffle_hash"), KEY)
+            .select(*who, "found_date", F.col("hdd").alias("found_hdd")).distinct())
     lined, later = line_up(seen, lost.select(*who, "accessfilepath", "hdd", "last_seen"), who, "found_date", "last_seen", later=True)
     following, own = F.col("_next.found_hdd"), F.col("_moment.hdd")
     found = (lined.withColumn("_next", F.last("_event", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, -1)))

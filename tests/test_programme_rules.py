@@ -74,6 +74,11 @@ def test_lost_patients_found_at_another_facility(spark, scratch):
                    "lost": (day("2019-01-01"), None, None, "LTFU")}
 
 
+def test_visits_are_matched_to_people_without_sorting_them_all(spark, data_dir):
+    plan = programme.ltfu_found_elsewhere(Tables(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [nid" in plan
+
+
 def test_time_to_treatment_counts_each_record_once(spark, scratch):
     starts = ["2016-01-05", "2016-01-15", "2016-01-01", None, "2016-01-06"]
     tb = tables(spark, scratch, t_paciente=[patient(str(i), datadiagnostico="2016-01-05", datainiciotarv=s) for i, s in enumerate(starts)]
