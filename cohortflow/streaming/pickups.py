@@ -105,8 +105,15 @@ DAILY_KEY = ["accessfilepath", "day", "class"]
 
 
 def daily_counts(pickups: DataFrame) -> DataFrame:
-    """Distinct pickups and patients per source, day and dispensing class."""
-    return pickups.groupBy(*DAILY_KEY).agg(F.count_distinct("idtarv").alias("pickups"), F.count_distinct("nid").alias("patients"))
+    """Distinct pickups and patients per source, day and dispensing class.
+
+    Each is counted by itself, so no pickup is held or shuffled with the columns of both.
+    """
+    def each(column: str, name: str) -> DataFrame:
+        return pickups.groupBy(*DAILY_KEY).agg(F.count_distinct(column).alias(name))
+
+    return (each("idtarv", "pickups").unionByName(each("nid", "patients"), allowMissingColumns=True)
+            .groupBy(*DAILY_KEY).agg(F.max("pickups").alias("pickups"), F.max("patients").alias("patients")))
 
 
 def _recount_days(folder: str):
@@ -121,12 +128,15 @@ def _recount_days(folder: str):
         rows = batch.select("accessfilepath", F.col("datatarv").alias("day"), dispensing_class(F.col("dias")).alias("class"),
                             "idtarv", "nid", F.date_format("datatarv", "yyyy-MM").alias("month"), F.lit(batch_id).alias("batch_id"))
         log = f"{folder}/pickups"
-        (rows.distinct().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (rows.dropna(subset=["accessfilepath", "day"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month", "batch_id").parquet(log))
-        spark = batch.sparkSession
-        kept = spark.read.schema(rows.schema).parquet(log).filter(F.col("batch_id") <= batch_id)
-        touched = kept.filter(F.col("batch_id") == batch_id).select("month", "accessfilepath", "day").distinct()
-        record(daily_counts(kept.join(touched, ["month", "accessfilepath", "day"], "left_semi")), batch_id)
+        kept = batch.sparkSession.read.schema(rows.schema).parquet(log)
+        pickups = kept.filter(F.col("batch_id") == batch_id)
+        if batch_id > 0:  # the first batch has none before it
+            days = ["month", "accessfilepath", "day"]
+            earlier = kept.filter(F.col("batch_id") < batch_id)
+            pickups = pickups.unionByName(earlier.join(pickups.select(*days).distinct(), days, "left_semi").select(*pickups.columns))
+        record(daily_counts(pickups), batch_id)
     return write
 
 

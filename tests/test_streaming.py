@@ -64,3 +64,11 @@ def test_table_of_many_files_streams_like_a_batch(spark, data_dir, scratch):
         assert rows_of(daily) == rows_of(want, daily.columns)
         overdue = sp.overdue_pickups(spark, str(scratch), str(scratch / "overdue"))
         assert rows_of(overdue) == rows_of(sp.overdue_view(sp.latest_pickup_state(tb.t_tarv, "2019-12-21"), "2019-12-21"))
+
+
+def test_daily_counts_hold_each_pickup_once_for_each_count(spark):
+    rows = [("s", "1M", 1, "a"), ("s", "1M", 1, "a"), ("s", "1M", 2, "a"), ("s", "3M", 3, "b"), ("s", "1M", None, "c"), ("t", "1M", 1, None)]
+    pickups = spark.createDataFrame(rows, "accessfilepath string, class string, idtarv long, nid string").withColumn("day", F.lit("2019-01-01").cast("date"))
+    counts = sp.daily_counts(pickups)
+    assert sorted(tuple(r)[:1] + tuple(r)[2:] for r in counts.collect()) == [("s", "1M", 2, 2), ("s", "3M", 1, 1), ("t", "1M", 1, 0)]
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
