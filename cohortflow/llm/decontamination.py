@@ -1,8 +1,8 @@
 """Find benchmark items in texts by latent semantic retrieval, then check word order and answer.
 
 Texts are compared with items in a small space learned by a randomised singular value
-decomposition of TF-IDF passages.  The passages are a bounded sample of the corpus and all
-items, which are weighted so that the space keeps what tells them apart.  A passage's latent
+decomposition of TF-IDF passages.  The passages are those of all texts and all items; items
+are weighted so that the space keeps what tells them apart.  A passage's latent
 vector is a sum over its words, so running sums give every window of a text at little cost.
 Windows that point the same way as an item are candidates.  A space tells only so many items
 apart, so a large benchmark is dealt to several spaces, a few of them searched in each pass.
@@ -26,7 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.text import WordCache, in_batches, seeded_sample
+from cohortflow.llm.text import WordCache, in_batches
+from cohortflow.session import stage_table
 
 TERMS = 1 << 14
 #: Dimensions of the latent space: enough to tell all items apart, within these bounds.
@@ -35,9 +36,9 @@ RANK = (64, 256)
 GROUP = 240
 #: Spaces searched in one pass over the texts, which bounds what a task holds.
 TOGETHER = 4
-#: Texts whose passages the space is learned from, if there are more, chosen by a hash of their id.
-SAMPLE = 2_000
 PASSAGE = 48
+#: Random directions that the passages of all texts are projected on, which bounds how many of their own the space keeps.
+DIRECTIONS = 64
 LEAST_COSINE = 0.4
 VERBATIM, PARAPHRASE = 0.75, 0.5
 #: Words in a row that count as a copied excerpt, however long the item is.
@@ -93,58 +94,95 @@ def read_items(benchmark: DataFrame, id_col: str = "item_id", text: str = "text"
     return sorted(out, key=lambda i: (i.item_id is None, i.item_id or 0, i.words.tobytes()))
 
 
-def document_counts(docs: DataFrame, text: str = "text") -> np.ndarray:
+def split_words(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """(_id, words): each whole text's word checksums in order, written once for the passes that read them."""
+    @F.pandas_udf("binary")
+    def split(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        cache = WordCache(_ids)
+        for column in columns:
+            out = []
+            for texts in in_batches(column):
+                words = [t.lower().split() for t in texts]
+                flat = [w for ws in words for w in ws]
+                ids = cache.look_up(flat) if flat else np.zeros(0, np.int64)
+                ends = np.cumsum(list(map(len, words)))
+                out += [part[part != 0].astype("<u4").tobytes() for part in np.split(ids, ends[:-1])]
+            yield pd.Series(out, dtype=object)
+
+    return stage_table(docs.select(F.col(id_col).alias("_id"), split(F.col(text)).alias("words")), "text-words")
+
+
+def word_batches(column: pd.Series, size: int = 32_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first, words, lengths) of neighbouring texts with about ``size`` words: the words in one array, and each text's number."""
+    lengths = np.fromiter(map(len, column), np.int64, len(column)) // 4
+    cuts = (np.flatnonzero(np.diff(np.cumsum(lengths) // size)) + 1).tolist()
+    for a, b in zip([0, *cuts], [*cuts, len(column)]):
+        if lengths[a:b].any():
+            yield a, np.frombuffer(b"".join(column.iloc[a:b]), "<u4").astype(np.int64), lengths[a:b]
+
+
+def document_counts(texts: DataFrame) -> np.ndarray:
     """In how many texts each hashed term occurs, over all texts; the last value is their number."""
     def count(batches):
-        cache, total = WordCache(_ids), np.zeros(TERMS + 1, np.int64)
+        total = np.zeros(TERMS + 1, np.int64)
         for batch in batches:
-            for texts in in_batches(batch["_text"]):
-                words = [t.lower().split() for t in texts]
-                flat = [w for ws in words for w in ws]
-                if flat:
-                    terms = cache.look_up(flat) % TERMS
-                    of = np.repeat(np.arange(len(words)), list(map(len, words)))
-                    total[:TERMS] += np.bincount(np.unique(of * TERMS + terms) % TERMS, minlength=TERMS)
-                total[TERMS] += len(texts)
+            for _, words, lengths in word_batches(batch["words"]):
+                held = np.zeros(len(lengths) * TERMS, bool)
+                held[np.repeat(np.arange(len(lengths)) * TERMS, lengths) + words % TERMS] = True
+                total[:TERMS] += np.bincount(np.flatnonzero(held) % TERMS, minlength=TERMS)
+            total[TERMS] += len(batch)
         yield pd.DataFrame({"term": np.arange(TERMS + 1), "n": total})
 
-    rows = (docs.select(F.col(text).alias("_text")).mapInPandas(count, "term int, n long")
-            .groupBy("term").agg(F.sum("n").alias("n")).toPandas())
+    rows = texts.select("words").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(TERMS + 1, np.int64)
     out[rows["term"]] = rows["n"]
     return out
 
 
-def passage_image(passages: list[np.ndarray], start: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """A'(AR) for the TF-IDF passages A and the random matrix R = ``start``."""
-    out = np.zeros_like(start)
-    for p in passages:
-        terms, times = np.unique(p % TERMS, return_counts=True)
-        row = times * idf[terms]
-        row = row / (np.linalg.norm(row) or 1)
-        out[terms] += np.outer(row, row @ start[terms])
+def passage_image(words: np.ndarray, begins: np.ndarray, start: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """A'(AR) for the TF-IDF passages A, which begin at ``begins`` in ``words``, and the random matrix R = ``start``."""
+    out, terms, ends = np.zeros_like(start), words % TERMS, np.append(begins[1:], len(words)).astype(int)
+    for at in range(0, len(begins), 60):  # few passages hold few terms, so their part of A is small and dense
+        lengths = ends[at: at + 60] - begins[at: at + 60]
+        held, column = np.unique(terms[begins[at]: begins[at] + lengths.sum()], return_inverse=True)
+        cells = np.repeat(np.arange(len(lengths)) * len(held), lengths) + column
+        part = np.bincount(cells, minlength=len(lengths) * len(held)).reshape(len(lengths), -1) * idf[held]
+        part = (part / np.linalg.norm(part, axis=1, keepdims=True)).astype(start.dtype)
+        out[held] += part.T @ (part @ start[held])
     return out
 
 
-def corpus_image(docs: DataFrame, start: np.ndarray, idf: np.ndarray, id_col: str = "doc_id", text: str = "text",
-                 sample: int = SAMPLE) -> np.ndarray:
-    """``passage_image`` of the passages of a sample of texts, summed up by the tasks."""
+def corpus_image(texts: DataFrame, start: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """``passage_image`` of the passages of all texts, summed up by the tasks.
+
+    The tasks project passages on a few of the random directions.  These give the leading part
+    of A'A, and that its product with all of them.
+    """
+    few = np.ascontiguousarray(start[:, :DIRECTIONS])
+
     def sketch(batches):
-        total = np.zeros_like(start)
+        total = np.zeros_like(few, np.float64)
         for batch in batches:
-            texts = [word_ids(t) for t in batch["_text"]]
-            total += passage_image([words[i: i + PASSAGE] for words in texts for i in range(0, len(words), PASSAGE)], start, idf)
-        for at in range(0, TERMS, 1024):
-            yield pd.DataFrame({"at": [at], "part": [total[at: at + 1024].astype("<f4").tobytes()]})
+            for _, words, lengths in word_batches(batch["words"]):
+                place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                total += passage_image(words, np.flatnonzero(place % PASSAGE == 0), few, idf)
+        for at in range(0, TERMS, 64):
+            yield pd.DataFrame({"at": [at], "part": [total[at: at + 64].astype("<f4").tobytes()]})
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(p, "<f4").astype(float) for p in parts["part"])
         return pd.DataFrame({"at": parts["at"].iloc[:1], "part": [total.astype("<f4").tobytes()]})
 
-    some = seeded_sample(docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")), "_id", sample).select("_text")
-    parts = (some.repartition(4).mapInPandas(sketch, "at int, part binary")
+    parts = (texts.select("words").mapInPandas(sketch, "at int, part binary")
              .groupBy("at").applyInPandas(add, "at int, part binary").toPandas().sort_values("at"))
-    return np.frombuffer(b"".join(parts["part"]), "<f4").reshape(start.shape) if len(parts) else np.zeros_like(start)
+    image = np.frombuffer(b"".join(parts["part"]), "<f4").reshape(few.shape) if len(parts) else np.zeros_like(few)
+    if not image.any():
+        return np.zeros_like(start)
+    inner = few.T.astype(float) @ image
+    inner, axes = np.linalg.eigh((inner + inner.T) / 2)
+    keep = inner > 1e-6 * inner.max()
+    half = (image @ (axes[:, keep] / np.sqrt(inner[keep]))).astype(np.float32)
+    return half @ (half.T @ start)
 
 
 def latent_space(corpus: np.ndarray, items: list[Item], start: np.ndarray, idf: np.ndarray, rank: int) -> np.ndarray:
@@ -154,7 +192,8 @@ def latent_space(corpus: np.ndarray, items: list[Item], start: np.ndarray, idf:
     large matrices are in single precision and spread out a slice at a time, as this runs on
     the driver.
     """
-    total = passage_image([i.words for i in items], start, idf)
+    lengths = np.array([len(i.words) for i in items])
+    total = passage_image(np.concatenate([i.words for i in items]), np.cumsum(lengths) - lengths, start, idf)
     if corpus.any():
         total *= np.float32(4 * max(1.0, np.abs(corpus).sum(dtype=float) / np.abs(total).sum(dtype=float)))
         total += corpus
@@ -237,18 +276,13 @@ def matched_share(item: Item, near: np.ndarray) -> float:
 
 
 def searcher(searches: list[ItemSearch]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A function for ``mapInPandas`` that finds the items in batches of ids and texts."""
+    """A function for ``mapInPandas`` that finds the items in batches of ids and words."""
     def run(batches):
-        cache = WordCache(_ids)
         for batch in batches:
-            ids, at = batch["_id"].to_numpy(), 0
-            for texts in in_batches(batch["_text"], 200_000):
-                split = [t.lower().split() for t in texts]
-                flat = [w for ws in split for w in ws]
-                words = cache.look_up(flat) if flat else np.zeros(0, np.int64)
-                of = np.repeat(np.arange(len(texts)), list(map(len, split)))[words != 0]
-                words = words[words != 0]
-                for search in searches if len(words) else ():
+            ids = batch["_id"].to_numpy()
+            for at, words, lengths in word_batches(batch["words"]):
+                of = np.repeat(np.arange(len(lengths)), lengths)
+                for search in searches:
                     best: dict[tuple[int, int], tuple[float, float, object]] = {}
                     for a, b, item, cosine in search.windows(words):
                         half = (b - a) // 2
@@ -259,7 +293,6 @@ def searcher(searches: list[ItemSearch]) -> Callable[[Iterator[pd.DataFrame]], I
                     if best:
                         yield pd.DataFrame([(ids[at + d], name, cosine, share) for (d, _), (share, cosine, name) in best.items()],
                                            columns=["_id", "item_id", "cosine", "matched"])
-                at += len(texts)
 
     return run
 
@@ -276,14 +309,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = read_items(benchmark)
     if not items:
         return docs.sparkSession.createDataFrame([], schema).withColumnRenamed("_id", id_col)
-    counts = document_counts(docs, text)
+    texts = split_words(docs, id_col, text)
+    counts = document_counts(texts)
     idf = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01
     spaces = math.ceil(len(items) / GROUP)
     groups = [items[k::spaces] for k in range(spaces)]
     rank = int(np.clip(len(groups[0]) + 16, *RANK))
     start = np.random.default_rng(1).standard_normal((TERMS, rank + 16), np.float32)
-    corpus = corpus_image(docs, start, idf, id_col, text)
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
+    corpus = corpus_image(texts, start, idf)
     searches = [ItemSearch(g, latent_space(corpus, g, start, idf, rank), idf) for g in groups]
     found = [texts.mapInPandas(searcher(searches[k: k + TOGETHER]), schema) for k in range(0, spaces, TOGETHER)]
     return reduce(DataFrame.union, found).withColumnRenamed("_id", id_col)

@@ -65,3 +65,19 @@ def test_excerpts_are_found_and_repeated_rows_reported_again(spark):
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in [*enumerate(texts), (0, texts[0])]], "doc_id long, text string")
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
     assert sorted((r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, bench).collect()) == [(0, 0), (0, 0), (1, 1)]
+
+
+def test_the_space_is_learned_from_all_texts(spark):
+    rnd = random.Random(5)
+    texts = [" ".join("w%d" % rnd.randrange(500) for _ in range(rnd.randrange(100))) for _ in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf = np.linspace(1, 2, decontamination.TERMS)
+    start = np.random.default_rng(1).standard_normal((decontamination.TERMS, 20), np.float32)
+    want = np.zeros(start.shape)
+    for words in map(decontamination.word_ids, texts):
+        for i in range(0, len(words), decontamination.PASSAGE):
+            terms, times = np.unique(words[i: i + decontamination.PASSAGE] % decontamination.TERMS, return_counts=True)
+            row = times * idf[terms] / np.linalg.norm(times * idf[terms])
+            want[terms] += np.outer(row, row @ start[terms])
+    got = decontamination.corpus_image(decontamination.split_words(docs), start, idf)
+    assert np.abs(got - want).max() < 1e-3 * np.abs(want).max()
