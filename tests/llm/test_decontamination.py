@@ -81,3 +81,18 @@ def test_the_space_is_learned_from_all_texts(spark):
             want[terms] += np.outer(row, row @ start[terms])
     got = decontamination.corpus_image(decontamination.split_words(docs), start, idf)
     assert np.abs(got - want).max() < 1e-3 * np.abs(want).max()
+
+
+def test_texts_are_dropped_by_a_space_of_all_of_them(spark, monkeypatch):
+    rnd = random.Random(6)
+    words = lambda n: " ".join("w%d" % rnd.randrange(5000) for _ in range(n))
+    item, learned = words(30), []
+    docs = spark.createDataFrame([(i, words(30) + (" " + item if i % 500 == 0 else "")) for i in range(2500)], "doc_id long, text string")
+    build = decontamination.latent_space
+    monkeypatch.setattr(decontamination, "latent_space", lambda corpus, *rest: learned.append((corpus, *rest[1:3])) or build(corpus, *rest))
+    kept = decontamination.without_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r[0] for r in kept.select("doc_id").collect()} == {i for i in range(2500) if i % 500}
+    # passages have length one, so each adds one to the sum of squares, which random directions estimate
+    (corpus, start, _), = learned
+    few = slice(decontamination.DIRECTIONS)
+    assert 0.9 * 2505 < (corpus[:, few] * start[:, few]).sum() / decontamination.DIRECTIONS < 1.1 * 2505
