@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,15 @@ class WordCache:
         rows = self.rows(words)
         return self.values[rows]
 
+    def rows_of(self, words: pa.Array) -> np.ndarray:
+        """``rows`` for a column of words, of which only the distinct ones become Python strings."""
+        coded = words.dictionary_encode()
+        if not len(coded.dictionary):
+            return np.zeros(0, np.int64)
+        rows, at = self.rows(coded.dictionary.to_pylist()), coded.indices.to_numpy()
+        self.uses[rows] += np.bincount(at, minlength=len(rows)) - 1
+        return rows[at]
+
 
 def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions start, start + 1, ... of every run, one run after the other."""
@@ -75,6 +86,21 @@ def in_batches(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[
         yield batch
 
 
+def text_slices(batch: pa.RecordBatch, text: str, size: int = 24_000_000) -> Iterator[pa.RecordBatch]:
+    """Slices of whole rows whose texts have about ``size`` bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = (np.flatnonzero(np.diff(ends // size)) + 1).tolist()
+    for a, b in zip([0, *cuts], [*cuts, len(batch)]):
+        if a < b:
+            yield batch.slice(a, b - a)
+
+
+def binary_column(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A column with the bytes of each run of ``values``, which end at ``ends``."""
+    offsets = (np.concatenate([[0], ends]) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def seeded_sample(rows: DataFrame, id_col: str, size: int, by: str | None = None, least: int = 0) -> DataFrame:
     """About ``size`` rows, or all if there are fewer, chosen by the hash of their id.
 

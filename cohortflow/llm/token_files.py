@@ -18,40 +18,49 @@ same time, each step decoding one token per checkpoint through a table lookup.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.llm.text import WordCache, in_batches, runs
+from cohortflow.llm.text import WordCache, binary_column, runs, text_slices
 from cohortflow.session import stage_table
 
 LONGEST_CODE = 18
 CHECKPOINT_EVERY = 128
 BLOCK_TOKENS = 1 << 20
 #: Pieces that a worker remembers from one task to the next.
-KEPT_PIECES = 50_000
+KEPT_PIECES = 200_000
 
 
 # ------------------------------------------------------------------ tokenizing
 
+_SPACE = r"\s\p{Z}\x0b\x1c-\x1f\x{85}"
 #: A blank before other white space, where a text can't be cut at every blank.
-_GAP = re.compile(r" \s")
-_START = re.compile(r" (?=\S)")
-#: A word of Latin letters and the marks behind it: always one piece each for the byte-level pattern.
-_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
+_GAP = f" [{_SPACE}]"
+_START = f" ([^{_SPACE}])"
+#: A single line break between other characters is always a token of its own.
+_LINE = f"([^{_SPACE}])\n([^{_SPACE}])"
+#: Between a letter or digit and such a mark a token always ends.
+_MARK = r"([0-9A-Za-zÀ-ÖØ-öø-ɏ])([!-&(-/:-@\[-`{-~])"
+
+#: A word of Latin letters is always one token of the pattern.
+_WORD = re.compile("\0?[A-Za-zÀ-ÖØ-öø-ɏ]+").fullmatch
 
 
 class _PieceEncoder(WordCache):
     """Encodes texts piece by piece, each distinct piece once.
 
-    The byte-level pattern never joins a token across a blank that starts a word, so the
-    ids of the pieces between such blanks are those of the whole text.  Pieces are kept
-    without their blank; a text's first piece, which has none, is marked by a zero character.
+    The byte-level pattern never joins a token across a blank that starts a word, across a
+    line break or from a word to the mark behind it, so the ids of the pieces between are
+    those of the whole text.  Pieces are kept without their blank; those that have none are
+    marked by a zero character.
     """
 
     def __init__(self, path: str, limit: int = 400_000):
@@ -59,27 +68,28 @@ class _PieceEncoder(WordCache):
 
         self.library = Tokenizer.from_file(path)
         pre, n = self.library.pre_tokenizer, self.library.get_vocab_size()
+        added = self.library.get_added_tokens_decoder()
         self.splits = (isinstance(pre, pre_tokenizers.ByteLevel) and pre.use_regex and not pre.add_prefix_space
                        and self.library.normalizer is None)
-        added = self.library.get_added_tokens_decoder()
+        # added tokens are found before the pattern applies, so texts that hold one are not cut
+        self.added = "|".join(["\0", *(re.escape(t.content) for t in added.values())])
         # a character of a byte-level token stands for one byte
         self.bytes = np.array([len(added[i].content.encode()) if i in added else len(self.library.id_to_token(i) or "")
                                for i in range(n)], np.int64)
         self.flat, self.used = np.zeros(1 << 20, np.uint32), 0
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        other = [b for b in range(256) if b not in plain]
         # byte-level models write bytes that can't be printed as characters from 256 on
-        self.letters = {b: 256 + i for i, b in enumerate(other)}
+        self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
         self.blank = chr(self.letters[ord(" ")])
-        self.marks: dict[str, list[int]] = {"": []}
         super().__init__(self._encode_new, limit)
 
-    def _model_ids(self, piece: str) -> list[int]:
-        if piece.isascii():
-            written = piece.replace(" ", self.blank)
-        else:
-            written = piece.encode().decode("latin-1").translate(self.letters)
-        return [t.id for t in self.library.model.tokenize(written)]
+    def _library_ids(self, text: str) -> np.ndarray:
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _written(self, piece: str) -> str:
+        """The piece as the model's vocabulary writes it."""
+        text = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+        return text[1:] if piece[0] == "\0" else self.blank + text
 
     def _store(self, ids: np.ndarray) -> int:
         if self.used + ids.size > self.flat.size:
@@ -88,6 +98,12 @@ class _PieceEncoder(WordCache):
         self.used += ids.size
         return self.used - ids.size
 
+    def _store_parts(self, ids: np.ndarray, sizes: Iterable[int]) -> np.ndarray:
+        """Start and length in ``flat`` of the ids of neighbouring texts with ``sizes`` bytes."""
+        ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum(np.fromiter(sizes, np.int64)), "left") + 1
+        starts = np.concatenate([[0], ends[:-1]])
+        return np.stack([self._store(ids) + starts, ends - starts], axis=1)
+
     def shrink(self, size: int) -> None:
         super().shrink(size)
         starts, lengths = self.values.T
@@ -98,45 +114,68 @@ class _PieceEncoder(WordCache):
     def _encode_new(self, pieces: list[str]) -> np.ndarray:
         """Start and length of each piece's ids in ``flat``."""
         out = np.zeros((len(pieces), 2), np.int64)
-        at, coded, inner, first = [], [], [], []
+        words, inner, first, alone = [], [], [], []
         for i, p in enumerate(pieces):
-            leads = p[:1] == "\0"
-            if m := _WORD.fullmatch(p, int(leads)):
-                word, marks = m.groups()
-                if marks not in self.marks:
-                    self.marks[marks] = self._model_ids(marks)
-                at.append(i)
-                coded.append(self._model_ids(word if leads else " " + word) + self.marks[marks])
+            if _WORD(p):
+                words.append(i)
+            elif p[:1] != "\0":
+                inner.append(i)
             else:
-                (first if leads else inner).append(i)
-        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-        start = self._store(np.fromiter(chain.from_iterable(coded), np.uint32, int(lengths.sum())))
-        out[at] = np.stack([start + np.cumsum(lengths) - lengths, lengths], axis=1)
-        # other pieces go to the library as one text, and their bytes tell their ids apart
-        for group in [inner[i: i + 2000] for i in range(0, len(inner), 2000)] + [[i] for i in first]:
-            texts = [" " + pieces[i] if pieces[i][:1] != "\0" else pieces[i][1:] for i in group]
-            ids = np.array(self.library.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(t.encode()) for t in texts]), "left") + 1
-            ends = np.minimum(ends, ids.size)
-            starts = np.concatenate([[0], ends[:-1]])
-            out[group] = np.stack([self._store(ids) + starts, ends - starts], axis=1)
+                (alone if len(p) == 1 or p[1].isspace() or p[-1].isspace() else first).append(i)
+        # words are one token of the pattern each, so the model takes them as they are
+        tokenize, blank = self.library.model.tokenize, self.blank
+        for at in range(0, len(words), 20_000):
+            part = words[at: at + 20_000]
+            texts = [blank + p if p.isascii() and p[0] != "\0" else self._written(p) for p in map(pieces.__getitem__, part)]
+            ids = np.array([t.id for text in texts for t in tokenize(text)], np.uint32)
+            out[part] = self._store_parts(ids, map(len, texts))
+        # other pieces go to the library as one text
+        for group, mark in ((inner, " "), (first, "\n")):
+            for at in range(0, len(group), 2000):
+                part = group[at: at + 2000]
+                texts = [mark + pieces[i].removeprefix("\0") for i in part]
+                out[part] = self._store_parts(self._library_ids("".join(texts)), (len(t.encode()) for t in texts))
+        out[first] += 1, -1  # without the line break before each
+        for i in alone:
+            ids = self._library_ids(pieces[i][1:])
+            out[i] = self._store(ids), ids.size
         return out
 
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        found = [self._library_ids(t) for t in texts.to_pylist()]
+        return np.concatenate(found), np.array([f.size for f in found])
+
+    def _cut(self, texts: pa.Array, gaps: bool) -> tuple[np.ndarray, np.ndarray]:
+        marked = pc.replace_substring_regex(texts, _MARK, "\\1 \0\\2")
+        marked = pc.replace_substring_regex(marked, _LINE, "\\1 \0\n \0\\2")
+        if gaps:
+            marked = pc.replace_substring_regex(marked, _START, "\0\0 \0\\1")
+        pieces = pc.split_pattern(pc.binary_join_element_wise("\0", marked, ""), "\0\0 \0" if gaps else " ")
+        rows = self.rows_of(pieces.flatten())
+        starts, lengths = self.values[rows].T
+        last = np.cumsum(pc.list_value_length(pieces).to_numpy())
+        return self.flat[runs(starts, lengths)], np.diff(np.cumsum(lengths)[last - 1], prepend=0)
+
+    def encode_column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, and how many each has."""
+        texts = pc.fill_null(texts, "")
+        kind = np.full(len(texts), 2)
+        if self.splits:
+            kind = pc.match_substring_regex(texts, _GAP).to_numpy(zero_copy_only=False).astype(int)
+            kind[pc.match_substring_regex(texts, self.added).to_numpy(zero_copy_only=False)] = 2
+        places = [np.flatnonzero(kind == k) for k in range(3)]
+        found = [self._whole(texts.take(pa.array(at))) if k == 2 else self._cut(texts.take(pa.array(at)), k == 1)
+                 for k, at in enumerate(places) if at.size]
+        if len(found) < 2:
+            return found[0] if found else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        ids, lengths = map(np.concatenate, zip(*found))
+        order = np.argsort(np.concatenate(places))
+        return ids[runs((np.cumsum(lengths) - lengths)[order], lengths[order])], lengths[order]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if not self.splits or any("\0" in t for t in texts):
-            return [np.array(self.library.encode_batch_fast([t], add_special_tokens=False)[0].ids, np.uint32) for t in texts]
-        pieces, counts = [], []
-        for t in texts:
-            part = _START.split(t) if _GAP.search(t) else t.split(" ")
-            part[0] = "\0" + part[0]
-            pieces.extend(part)
-            counts.append(len(part))
-        rows = self.rows(pieces)
-        starts, lengths = self.values[rows].T
-        ids = self.flat[runs(starts, lengths)]
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(counts)]
-        return np.split(ids, ends[:-1])
+        ids, lengths = self.encode_column(pa.array(texts, pa.string()))
+        return np.split(ids, np.cumsum(lengths)[:-1])
 
 
 @cache
@@ -151,20 +190,22 @@ def id_type(tokenizer: str, end_id: int) -> str:
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(_id, ids): each text's ids with ``end_id`` behind them, as little-endian integers of type ``id_type``."""
-    kind = id_type(tokenizer, end_id)
+    width = id_type(tokenizer, end_id)
 
     def run(batches):
-        encoder, end = _encoder(tokenizer), np.array([end_id], np.uint32)
+        encoder = _encoder(tokenizer)
         for batch in batches:
-            at = 0
-            for texts in in_batches(batch["_text"]):
-                yield pd.DataFrame({"_id": batch["_id"].iloc[at: at + len(texts)].to_numpy(),
-                                    "ids": [np.concatenate([i, end]).astype(kind).tobytes() for i in encoder.encode(texts)]})
-                at += len(texts)
+            for part in text_slices(batch, "_text"):
+                ids, lengths = encoder.encode_column(part["_text"])
+                ends = np.cumsum(lengths + 1)
+                out, is_end = np.full(ids.size + ends.size, end_id, width), np.zeros(ids.size + ends.size, bool)
+                is_end[ends - 1] = True
+                out[~is_end] = ids
+                yield pa.RecordBatch.from_arrays([part["_id"], binary_column(out, ends)], ["_id", "ids"])
         if encoder.index:  # the worker lives on, and other jobs need its memory
             encoder.shrink(KEPT_PIECES)
 
-    return docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).mapInPandas(run, f"_id {docs.schema[id_col].dataType.simpleString()}, ids binary")
+    return docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text")).mapInArrow(run, f"_id {docs.schema[id_col].dataType.simpleString()}, ids binary")
 
 
 # ---------------------------------------------------------------- Huffman code

@@ -59,3 +59,20 @@ def test_files_return_every_document(spark, scratch):
 def test_empty_table(spark, scratch):
     tf.write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{scratch}/e", PATH, end_id=2)
     assert tf.read_token_files(spark, f"{scratch}/e").count() == 0
+
+
+def test_a_word_is_encoded_once_whatever_stands_around_it():
+    words, marks = ["word%s" % c for c in "abcdefgh"], [",", ".", "!", "?", ";", "$$$", ")\n", ".\nNext"]
+    texts = [f"{m} ".join(words) + m for m in marks]
+    encoder, library = tf._PieceEncoder(PATH), Tokenizer.from_file(PATH)
+    assert [g.tolist() for g in encoder.encode(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(encoder.index) < 3 * len(words)  # not every word with every mark
+
+
+def test_texts_cut_at_marks_and_lines_give_the_ids_of_whole_texts():
+    rnd = random.Random(5)
+    bits = [" ", " ", "\n", "Word", "word", "x", ".", ",", "'", "\"", "_", "5", "é", "\x1c", "\x85", "\0", "<|", "’"]
+    texts = ["".join(rnd.choices(bits, k=rnd.randrange(30))) for _ in range(3000)]
+    library = Tokenizer.from_file(PATH)
+    for part in (texts, [t.replace("\0", "") for t in texts]):
+        assert [g.tolist() for g in tf._PieceEncoder(PATH).encode(part)] == [library.encode(t, add_special_tokens=False).ids for t in part]
