@@ -23,10 +23,12 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.text import WordCache, in_batches
+from cohortflow.llm.text import WordCache, binary_column, text_slices
 from cohortflow.session import stage_table
 
 TERMS = 1 << 14
@@ -96,20 +98,19 @@ def read_items(benchmark: DataFrame, id_col: str = "item_id", text: str = "text"
 
 def split_words(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(_id, words): each whole text's word checksums in order, written once for the passes that read them."""
-    @F.pandas_udf("binary")
-    def split(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cache = WordCache(_ids)
-        for column in columns:
-            out = []
-            for texts in in_batches(column):
-                words = [t.lower().split() for t in texts]
-                flat = [w for ws in words for w in ws]
-                ids = cache.look_up(flat) if flat else np.zeros(0, np.int64)
-                ends = np.cumsum(list(map(len, words)))
-                out += [part[part != 0].astype("<u4").tobytes() for part in np.split(ids, ends[:-1])]
-            yield pd.Series(out, dtype=object)
-
-    return stage_table(docs.select(F.col(id_col).alias("_id"), split(F.col(text)).alias("words")), "text-words")
+    def split(batches):
+        cache = WordCache(lambda words: _ids([w.lower() for w in words]))
+        for batch in batches:
+            for part in text_slices(batch, "_text"):
+                words = pc.utf8_split_whitespace(pc.fill_null(part["_text"], ""))
+                rows = cache.rows_of(words.flatten())
+                ids = cache.values[rows]
+                ends = np.cumsum(pc.list_value_length(words).to_numpy())
+                kept = np.concatenate([[0], np.cumsum(ids != 0)])
+                yield pa.RecordBatch.from_arrays([part["_id"], binary_column(ids[ids != 0].astype("<u4"), kept[ends])], ["_id", "words"])
+
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
+    return stage_table(texts.mapInArrow(split, f"_id {docs.schema[id_col].dataType.simpleString()}, words binary"), "text-words")
 
 
 def word_batches(column: pd.Series, size: int = 32_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -142,10 +143,13 @@ def document_counts(texts: DataFrame) -> np.ndarray:
 def passage_image(words: np.ndarray, begins: np.ndarray, start: np.ndarray, idf: np.ndarray) -> np.ndarray:
     """A'(AR) for the TF-IDF passages A, which begin at ``begins`` in ``words``, and the random matrix R = ``start``."""
     out, terms, ends = np.zeros_like(start), words % TERMS, np.append(begins[1:], len(words)).astype(int)
-    for at in range(0, len(begins), 60):  # few passages hold few terms, so their part of A is small and dense
-        lengths = ends[at: at + 60] - begins[at: at + 60]
-        held, column = np.unique(terms[begins[at]: begins[at] + lengths.sum()], return_inverse=True)
-        cells = np.repeat(np.arange(len(lengths)) * len(held), lengths) + column
+    column = np.zeros(TERMS, np.int64)
+    for at in range(0, len(begins), 30):  # few passages hold few terms, so their part of A is small and dense
+        lengths = ends[at: at + 30] - begins[at: at + 30]
+        near = terms[begins[at]: begins[at] + lengths.sum()]
+        held = np.flatnonzero(np.bincount(near, minlength=TERMS))
+        column[held] = np.arange(len(held))
+        cells = np.repeat(np.arange(len(lengths)) * len(held), lengths) + column[near]
         part = np.bincount(cells, minlength=len(lengths) * len(held)).reshape(len(lengths), -1) * idf[held]
         part = (part / np.linalg.norm(part, axis=1, keepdims=True)).astype(start.dtype)
         out[held] += part.T @ (part @ start[held])
@@ -240,9 +244,12 @@ class ItemSearch:
         blocks = -(-len(words) // self.block)
         terms = np.full(blocks * self.block, TERMS)
         terms[: len(words)] = words % TERMS
-        held = self.products[terms[:: self.block]]
-        for k in range(1, self.block):
-            held += self.products[terms[k:: self.block]]
+        held = np.empty((blocks, self.products.shape[1]), np.float32)
+        for at in range(0, blocks, 200):  # a small part stays in the processor's cache while it is summed up
+            part, near = held[at: at + 200], terms[at * self.block: (at + 200) * self.block]
+            part[:] = self.products[near[:: self.block]]
+            for k in range(1, self.block):
+                part += self.products[near[k:: self.block]]
         for size, lo, hi in self.classes:
             # a window is a few strides of blocks long, so strides are summed up once and serve several windows
             stride = max(1, size // 3 // self.block)
@@ -260,8 +267,9 @@ class ItemSearch:
                 near += items[k: k + count]
                 length += squares[k: k + count]
             length = np.sqrt(np.maximum(length, 1e-9))
-            for w, i in zip(*np.nonzero(near >= LEAST_COSINE * length[:, None])):
-                at = int(w) * stride * self.block
+            for hit in np.flatnonzero(near >= LEAST_COSINE * length[:, None]).tolist():
+                w, i = divmod(hit, hi - lo)
+                at = w * stride * self.block
                 yield at, min(len(words), at + span * stride * self.block), self.items[lo + i], float(near[w, i] / length[w])
 
 

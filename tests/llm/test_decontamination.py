@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from cohortflow.llm import decontamination
+from cohortflow.llm.text import WordCache
 
 
 def test_common_subsequence():
@@ -96,3 +98,17 @@ def test_texts_are_dropped_by_a_space_of_all_of_them(spark, monkeypatch):
     (corpus, start, _), = learned
     few = slice(decontamination.DIRECTIONS)
     assert 0.9 * 2505 < (corpus[:, few] * start[:, few]).sum() / decontamination.DIRECTIONS < 1.1 * 2505
+
+
+def test_words_are_split_as_in_items_and_each_distinct_word_once(spark):
+    texts = ["Ends in ΟΔΟΣ, İstanbul!\x1cnext\x85line　wide", None, "", " \n ", "... - ! word", "one two one two."] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["_id"]: r["words"] for r in decontamination.split_words(docs).collect()}
+    assert {i: np.frombuffer(w, "<u4").tolist() for i, w in got.items()} == {i: decontamination.word_ids(t).tolist() for i, t in enumerate(texts)}
+    met = []
+    cache = WordCache(lambda words: met.extend(words) or np.array([len(w) for w in words]))
+    assert cache.values is None and cache.rows_of(pa.array([], pa.string())).size == 0
+    for _ in range(2):
+        rows = cache.rows_of(pa.array(["a", "bb", "a", "a"]))
+        assert cache.values[rows].tolist() == [1, 2, 1, 1]
+    assert sorted(met) == ["a", "bb"] and sorted(cache.uses[:2].tolist()) == [2, 6]
