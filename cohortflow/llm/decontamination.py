@@ -55,6 +55,64 @@ def _ids(words: list[str]) -> np.ndarray:
     return np.array([zlib.crc32((w if w.isalnum() else _EDGES.sub("", w)).encode("utf-8", "surrogatepass")) for w in words], np.int64)
 
 
+def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
+    """What makes up a CRC-32: a constant for each length, and a part for each byte by its distance from the end."""
+    whole = np.array([zlib.crc32(bytes(n)) for n in range(LONGEST + 1)], np.uint32)
+    parts = [zlib.crc32(bytes([b]).lower() + bytes(n)) ^ zlib.crc32(bytes(n + 1)) for n in range(LONGEST) for b in range(256)]
+    return whole, np.array(parts, np.uint32)
+
+
+#: Bytes of the longest words whose checksums are put together from tables; a power of two.
+LONGEST = 64
+_LENGTHS, _PARTS = _byte_tables()
+_IN_WORDS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+
+
+def word_checksums(words: pa.StringArray, others: WordCache, size: int = 1 << 13) -> np.ndarray:
+    """``_ids`` of a column of words, worked out on their bytes, ``size`` words at a time.
+
+    ``others`` gives those of long words and of words with characters other than ASCII and the letters from À to ÿ.
+    """
+    out, rest = np.zeros(len(words), np.int64), [np.zeros(0, np.int64)]
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets or b"", np.int32)[words.offset: words.offset + len(words) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    for at in range(0, len(words), size):
+        bounds = offsets[at: at + size + 1]
+        chars, bounds = data[bounds[0]: bounds[-1]], bounds - bounds[0]
+        starts, ends, other = bounds[:-1].copy(), bounds[1:].copy(), np.zeros(len(bounds) - 1, bool)
+        if not len(chars):
+            continue
+        wide = np.flatnonzero(chars >= 128)
+        if len(wide):  # the letters from À to ÿ are C3 and a second byte, which is 32 less in capitals
+            chars = chars.copy()
+            second = wide[chars[wide] == 0xC3] + 1
+            byte = chars[second]
+            letter = (byte != 0x97) & (byte != 0xB7)
+            chars[second] = np.where(letter & (byte < 0x9F), byte + 32, byte)
+            strange = np.ones(len(wide), bool)
+            known = np.searchsorted(wide, second[letter])
+            strange[known] = strange[known - 1] = False
+            other[np.searchsorted(ends, wide[strange], "right")] = True
+        edged = np.flatnonzero(~(_IN_WORDS[chars.take(starts, mode="clip")] & _IN_WORDS[chars[ends - 1]]))
+        if len(edged):
+            held = np.append(np.flatnonzero(_IN_WORDS.take(chars)), len(chars))
+            first, last = np.searchsorted(held, starts[edged]), np.searchsorted(held, ends[edged])
+            starts[edged], ends[edged] = held[first], np.where(last > first, held[last - 1] + 1, held[first])
+        other |= ends - starts > LONGEST
+        cells = np.repeat(ends - 1, np.diff(bounds)) - np.arange(len(chars), dtype=np.int32)
+        cells = (cells & (LONGEST - 1)) << 8 | chars
+        sums = np.zeros(len(chars) + 1, np.uint32)
+        np.bitwise_xor.accumulate(_PARTS.take(cells), out=sums[1:])
+        out[at: at + size] = sums[ends] ^ sums[starts] ^ _LENGTHS.take(ends - starts, mode="clip")
+        rest.append(at + np.flatnonzero(other))
+    rest = np.concatenate(rest)
+    if len(rest):
+        rows = others.rows_of(words.take(pa.array(rest)))
+        out[rest] = others.values[rows]
+    return out
+
+
 def word_ids(text: str | None) -> np.ndarray:
     ids = _ids((text or "").lower().split())
     return ids[ids != 0]
@@ -101,10 +159,9 @@ def split_words(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     def split(batches):
         cache = WordCache(lambda words: _ids([w.lower() for w in words]))
         for batch in batches:
-            for part in text_slices(batch, "_text"):
+            for part in text_slices(batch, "_text", 4_000_000):
                 words = pc.utf8_split_whitespace(pc.fill_null(part["_text"], ""))
-                rows = cache.rows_of(words.flatten())
-                ids = cache.values[rows]
+                ids = word_checksums(words.flatten(), cache)
                 ends = np.cumsum(pc.list_value_length(words).to_numpy())
                 kept = np.concatenate([[0], np.cumsum(ids != 0)])
                 yield pa.RecordBatch.from_arrays([part["_id"], binary_column(ids[ids != 0].astype("<u4"), kept[ends])], ["_id", "words"])
@@ -122,16 +179,20 @@ def word_batches(column: pd.Series, size: int = 32_000) -> Iterator[tuple[int, n
             yield a, np.frombuffer(b"".join(column.iloc[a:b]), "<u4").astype(np.int64), lengths[a:b]
 
 
+def add_document_counts(column: pd.Series, total: np.ndarray) -> None:
+    """Add to ``total`` in how many of these texts each hashed term occurs, and their number."""
+    for _, words, lengths in word_batches(column):
+        held = np.unique(np.repeat(np.arange(len(lengths)) * TERMS, lengths) + words % TERMS)
+        total[:TERMS] += np.bincount(held % TERMS, minlength=TERMS)
+    total[TERMS] += len(column)
+
+
 def document_counts(texts: DataFrame) -> np.ndarray:
     """In how many texts each hashed term occurs, over all texts; the last value is their number."""
     def count(batches):
         total = np.zeros(TERMS + 1, np.int64)
         for batch in batches:
-            for _, words, lengths in word_batches(batch["words"]):
-                held = np.zeros(len(lengths) * TERMS, bool)
-                held[np.repeat(np.arange(len(lengths)) * TERMS, lengths) + words % TERMS] = True
-                total[:TERMS] += np.bincount(np.flatnonzero(held) % TERMS, minlength=TERMS)
-            total[TERMS] += len(batch)
+            add_document_counts(batch["words"], total)
         yield pd.DataFrame({"term": np.arange(TERMS + 1), "n": total})
 
     rows = texts.select("words").mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()

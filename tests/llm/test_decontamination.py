@@ -1,8 +1,10 @@
 """Planted benchmark items, whole and reworded, among ordinary texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from cohortflow.llm import decontamination
@@ -112,3 +114,28 @@ def test_words_are_split_as_in_items_and_each_distinct_word_once(spark):
         rows = cache.rows_of(pa.array(["a", "bb", "a", "a"]))
         assert cache.values[rows].tolist() == [1, 2, 1, 1]
     assert sorted(met) == ["a", "bb"] and sorted(cache.uses[:2].tolist()) == [2, 6]
+
+
+def test_checksums_of_words_worked_out_on_bytes_are_those_of_single_words():
+    words = ["Ends", "ΟΔΟΣ,", "--", "", "_a_", "'it's'", "É", "×É×", "÷", "«Été»", "ÀÉÞßÿ!", "x" * 70, "-" * 80 + "b" + "-" * 90,
+             "3.14", "a_b", "日本。", "ª", "straße", "É.", "\x00a", "Ã", "Ã·", "e×", ""]
+    met = []
+    cache = WordCache(lambda found: met.extend(found) or decontamination._ids([w.lower() for w in found]))
+    for size in (3, 100):
+        for column in (pa.array(words), pa.array(words).slice(5, 9), pa.array(["", ""]), pa.array([], pa.string())):
+            got = decontamination.word_checksums(column, cache, size).tolist()
+            assert got == [*decontamination._ids([w.lower() for w in column.to_pylist()])]
+    assert not {"Ends", "É", "ÀÉÞßÿ!", "'it's'"} & set(met)  # ordinary words never become Python strings
+
+
+def test_memory_of_document_counts_does_not_grow_with_the_number_of_short_texts(spark):
+    texts = spark.range(0, 300_000, 1, 1).selectExpr("id as _id", "if(id % 100 = 0, X'0500000005000000', X'') as words")
+    tracemalloc.start()
+    total = np.zeros(decontamination.TERMS + 1, np.int64)
+    total[[5, -1]] = 3_000, 300_000
+    assert (decontamination.document_counts(texts) == total).all()
+    short = [b"\5\0\0\0"] * 20_000
+    tracemalloc.reset_peak()
+    decontamination.add_document_counts(pd.Series(short), total)
+    assert total[5] == 23_000 and tracemalloc.get_traced_memory()[1] < 50e6
+    tracemalloc.stop()
