@@ -15,22 +15,26 @@ All arithmetic is exact, in integers and decimals without fractions.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.blocks import compare_in_buckets
+from cohortflow.llm.text import text_slices
 from cohortflow.session import stage_table
 
 #: Documents of a language that must hold a term, and terms listed for each source.
 MIN_DOCS, TOP = 10, 10
 SCALE = 1_000_000_000
-#: Terms counted in a task before the counts are handed on, and bytes of text split at a time.
-HELD_TERMS, PIECE = 1_000_000, 1 << 22
+#: Bytes of neighbouring texts split at a time, and of a single text that is longer; counts handed on at a time.
+SPLIT, PIECE, HANDED_ON = 1 << 25, 1 << 22, 50_000
+COUNTED = ["lang", "source", "term", "n", "docs"]
 #: Terms that are numbered together.
 NUMBERED = 1 << 16
 #: ASCII letters in lower case; every other ASCII character ends a term.
@@ -50,33 +54,55 @@ def terms_of(text: bytes) -> Iterator[list[bytes]]:
     yield text[at:].translate(TERM_BYTES).split()
 
 
-def count_terms(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, docs): occurrences, and documents that hold the term; at most a few rows a task for each."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n, docs = defaultdict(Counter), defaultdict(Counter)
+def batch_counts(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """(lang, source, term, n, docs) of the texts of one batch, by sorting the pairs of term and text."""
+    langs, sources = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
+    group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
+    _, offsets, data = batch["text"].buffers()
+    offsets = np.frombuffer(offsets, np.int32)[batch["text"].offset:][: len(batch) + 1]
+    plain = bytes(memoryview(data or b"")[offsets[0]: offsets[-1]]).translate(TERM_BYTES)
+    texts = pa.Array.from_buffers(pa.string(), len(batch), [None, pa.py_buffer(offsets - offsets[0]), pa.py_buffer(plain)])
+    words = pc.ascii_split_whitespace(texts)
+    terms = words.flatten().dictionary_encode()
+    order = np.argsort(group, kind="stable")  # texts of a group are neighbours
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    pairs = terms.indices.to_numpy().astype(np.int64) * len(batch) + np.repeat(place, pc.list_value_length(words).to_numpy())
+    pairs.sort()
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    term, text = np.divmod(pairs[first], len(batch))
+    of = group[order][text]
+    new = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(of, prepend=-1))
+    n, docs = np.diff(np.append(first, len(pairs))[np.append(new, len(first))]), np.diff(new, append=len(first))
+    lang, source = np.divmod(of[new], len(sources.dictionary))
+    out = pa.RecordBatch.from_arrays(
+        [langs.dictionary.take(pa.array(lang)), sources.dictionary.take(pa.array(source)), terms.dictionary.take(pa.array(term[new])),
+         pa.array(n, pa.int64()), pa.array(docs, pa.int64())], COUNTED)
+    return out.filter(pc.not_equal(out["term"], ""))  # a text's edges give empty words
+
+
+def long_text_counts(row: pa.RecordBatch) -> pa.RecordBatch:
+    """``batch_counts`` of a single text that is too long to be split at once."""
+    n = Counter()
+    for terms in terms_of(row["text"][0].as_py().encode()):
+        n.update(terms)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([row[c][0].as_py()] * len(n), pa.string()) for c in ("lang", "source")]
+        + [pa.array([t.decode() for t in n], pa.string()), pa.array(n.values(), pa.int64()), pa.array([1] * len(n), pa.int64())], COUNTED)
 
-        def drain():
-            for key, counts in n.items():
-                yield pd.DataFrame({"lang": key[0], "source": key[1], "term": list(counts), "n": list(counts.values()),
-                                    "docs": [docs[key][t] for t in counts]})
-            n.clear()
-            docs.clear()
 
+def count_terms(docs: DataFrame) -> DataFrame:
+    """(lang, source, term, n, docs): occurrences, and documents that hold the term; at most a few rows a task for each."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for *key, text in zip(batch["lang"], batch["source"], batch["text"]):
-                key, seen = tuple(key), set()
-                for terms in terms_of(text):
-                    n[key].update(terms)
-                    seen.update(terms)
-                docs[key].update(seen)
-            if sum(map(len, n.values())) > HELD_TERMS:
-                yield from drain()
-        yield from drain()
-
-    found = docs.withColumn("text", F.col("text").cast("binary")).mapInPandas(
-        run, "lang string, source string, term binary, n long, docs long")
-    return (found.groupBy("lang", "source", F.col("term").cast("string").alias("term"))
-            .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+            for part in text_slices(batch, "text", SPLIT):
+                long = len(part) == 1 and pc.binary_length(part["text"])[0].as_py() > SPLIT
+                found = long_text_counts(part) if long else batch_counts(part)
+                for at in range(0, len(found), HANDED_ON):
+                    yield found.slice(at, HANDED_ON)
+
+    return (docs.mapInArrow(run, "lang string, source string, term string, n long, docs long")
+            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
 
 
 def rate(n: str, total: str, terms: str) -> Column:

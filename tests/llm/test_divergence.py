@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from cohortflow.llm import divergence, jobs
@@ -66,6 +67,25 @@ def test_long_texts_are_split_between_terms(monkeypatch):
     assert list(divergence.terms_of(b"x" * 50 + b" y"))[-1] == [b"x" * 50, b"y"]
 
 
+def test_counts_of_a_batch_are_those_of_single_texts(spark, monkeypatch):
+    texts = [" One two, one ", "é É\tOne", "", "...", None, "two " * 30, "日本 x"]
+    rows = [("en" if i % 3 else "", f"s{i % 2}", t) for i, t in enumerate(texts * 2)]
+    batch = pa.RecordBatch.from_pylist([{"lang": g, "source": s, "text": t or ""} for g, s, t in rows])
+    n, docs = Counter(), Counter()
+    for g, s, t in rows:
+        found = [w.decode() for part in divergence.terms_of((t or "").encode()) for w in part]
+        n.update((g, s, w) for w in found)
+        docs.update((g, s, w) for w in set(found))
+    want = sorted((*key, n[key], docs[key]) for key in n)
+    for part in (batch, pa.concat_batches([batch.slice(3), batch]).slice(len(batch) - 3)):
+        assert sorted(tuple(r.values()) for r in divergence.batch_counts(part).to_pylist()) == want
+    assert len(divergence.batch_counts(batch.slice(2, 2))) == 0
+    frame = spark.createDataFrame([(g, s, t or "") for g, s, t in rows], "lang string, source string, text string")
+    for size in (divergence.SPLIT, 20):  # with the second, some texts are too long to be split at once
+        monkeypatch.setattr(divergence, "SPLIT", size)
+        assert sorted(map(tuple, divergence.count_terms(frame).collect())) == want
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_matches_reference_sql(spark, data_dir, scale):
     root = str(data_dir / scale)
