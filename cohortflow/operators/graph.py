@@ -6,7 +6,8 @@ it does so with its smaller neighbours.  Long chains halve with each round, so t
 number of rounds grows with the logarithm of the longest chain, and the loop ends
 only when the edges no longer change.  A round is aggregates with a map-side combine
 and joins against one row per node, so a hub with very many links is never gathered
-in one task.
+in one task.  Once few links are left, dealing them out costs far more time and memory than
+rewriting them, so a list of at most ``FEW`` links stays in one partition.
 """
 
 from __future__ import annotations
@@ -17,17 +18,25 @@ from pyspark.sql import functions as F
 from cohortflow.session import cut_lineage
 
 
-def _hand_over_greater(edges: DataFrame) -> DataFrame:
-    both = edges.union(edges.select("lo", "hi")).toDF("a", "b")
+#: Links that are rewritten without a shuffle; longer lists are always dealt out.
+FEW = 20_000
+
+
+def _hand_over_greater(edges: DataFrame, few: bool = False) -> DataFrame:
+    both = _together(edges.union(edges.select("lo", "hi")).toDF("a", "b"), few)
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return (both.filter("b > a").join(least, "a")
+    return (both.filter("b > a").join(F.broadcast(least) if few else least, "a")
             .select(F.col("b").alias("hi"), F.col("m").alias("lo")).distinct())
 
 
-def _hand_over_smaller(edges: DataFrame) -> DataFrame:
+def _hand_over_smaller(edges: DataFrame, few: bool = False) -> DataFrame:
     least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = edges.join(least, "hi").filter("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-    return moved.union(least.select("hi", F.col("m").alias("lo"))).distinct()
+    moved = edges.join(F.broadcast(least) if few else least, "hi").filter("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    return _together(moved.union(least.select("hi", F.col("m").alias("lo"))), few).distinct()
+
+
+def _together(rows: DataFrame, few: bool) -> DataFrame:
+    return rows.coalesce(1) if few else rows
 
 
 def connected_components(edges: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
@@ -45,7 +54,8 @@ def connected_components(edges: DataFrame, left: str = "a", right: str = "b") ->
             return e.select(F.col("hi").alias("node"), F.col("lo").alias("component")).union(
                 e.select("lo", "lo")).distinct()
         seen = mark
-        e = cut_lineage(_hand_over_smaller(_hand_over_greater(e)))
+        few = mark[0] <= FEW
+        e = cut_lineage(_hand_over_smaller(_hand_over_greater(e, few), few))
 
 
 def connected_groups(memberships: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
